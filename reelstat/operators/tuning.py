@@ -10,8 +10,8 @@ effect and per grid value. Two facts remove that:
 
 Scoring explodes each test row into one row per model depth (inside the
 stage, before the partial aggregation), each carrying an array of squared
-errors, so the aggregate has one buffer per grid value and stays within
-whole-stage code generation limits.
+errors built by ``transform`` over the grid index, so the aggregate has one
+buffer per grid value and the generated code stays small.
 """
 
 from __future__ import annotations
@@ -110,25 +110,28 @@ def score_effect_grid(
         alias = f"_grid_{effect_column(key)}"
         scored = lookup(scored, tables[key], key, "effects", alias)
         cols.append(alias)
-    per_depth = []
-    for d in depths:
-        missing: Column = F.lit(False)
-        for c in cols[:d]:
-            missing = missing | F.col(c).isNull()
-        errs = []
-        for j in range(L):
-            pred: Column = F.lit(mu)
-            for c in cols[:d]:
-                pred = pred + F.get(F.col(c), j)
-            errs.append(F.pow(F.col("rating") - pred, F.lit(2.0)))
-        per_depth.append(
-            F.struct(
-                F.lit(int(d)).alias("depth"),
-                missing.cast("long").alias("missing"),
-                F.array(*errs).alias("se"),
-            )
-        )
-    exploded = scored.select(F.explode(F.array(*per_depth)).alias("x")).select("x.*")
+    # One row per (test row, depth); the squared errors of all penalties are
+    # one array built by a higher-order function, which keeps the generated
+    # code small however long the grid is.
+    depth = F.col("_depth")
+    missing: Column = F.lit(False)
+    for k, c in enumerate(cols):
+        missing = missing | ((depth > k) & F.col(c).isNull())
+
+    def squared_error(j: Column) -> Column:
+        pred: Column = F.lit(mu)
+        for k, c in enumerate(cols):
+            pred = pred + F.when(depth > k, F.get(F.col(c), j)).otherwise(F.lit(0.0))
+        return F.pow(F.col("rating") - pred, F.lit(2.0))
+
+    per_row = scored.select(
+        "rating", *cols, F.explode(F.array(*[F.lit(int(d)) for d in depths])).alias("_depth")
+    )
+    exploded = per_row.select(
+        depth.alias("depth"),
+        missing.cast("long").alias("missing"),
+        F.transform(F.sequence(F.lit(0), F.lit(L - 1)), squared_error).alias("se"),
+    )
     agg = exploded.groupBy("depth").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("missing").alias("n_missing"),

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -36,12 +37,18 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from the SparkContext (set by ``spark.checkpoint.dir`` or
-    ``setCheckpointDir``) or from the configuration.
+    ``setCheckpointDir``) or from the configuration. Only a local-mode
+    session without one gets a new temporary folder; on a cluster the
+    setting is required.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
+    if not folder and sc.master.startswith("local"):
+        # One machine runs every task, so a folder of its own is shared by all.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelstat-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise SharedFolderMissing(
             "set spark.checkpoint.dir to a folder every executor can reach; "

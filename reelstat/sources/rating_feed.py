@@ -36,7 +36,7 @@ def _field(parts: Column, i: int) -> Column:
 
 
 def _valid_id(text: Column) -> Column:
-    return text.rlike(DIGITS) & F.try_cast(text, "bigint").isNotNull()
+    return text.rlike(DIGITS) & text.try_cast("bigint").isNotNull()
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -53,8 +53,8 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     rating_txt = _field(parts, 2)
     ts_txt = _field(parts, 3)
 
-    rating_val = F.try_cast(rating_txt, "double")
-    ts_val = F.try_cast(ts_txt, "bigint")
+    rating_val = rating_txt.try_cast("double")
+    ts_val = ts_txt.try_cast("bigint")
 
     id_ok = _valid_id(user_txt) & _valid_id(movie_txt)
     rating_ok = (
@@ -75,8 +75,8 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     valid = reason.isNull()
     return (
         lines.withColumn("reason", reason)
-        .withColumn("user_id", F.when(valid, F.try_cast(user_txt, "bigint")))
-        .withColumn("movie_id", F.when(valid, F.try_cast(movie_txt, "bigint")))
+        .withColumn("user_id", F.when(valid, user_txt.try_cast("bigint")))
+        .withColumn("movie_id", F.when(valid, movie_txt.try_cast("bigint")))
         .withColumn("rating", F.when(valid, rating_val))
         .withColumn("ts", F.when(valid, ts_val))
     )
