@@ -11,7 +11,9 @@ its top pull in shared common table expressions:
   ``<prefix>_user``, ``<prefix>_genres``, ``<prefix>_year``;
 * ``grid <source> <prefix>`` - the same for every penalty of the grid
   0, 0.25, ..., 10 at once (a ``lam`` column on every table);
-* ``feed`` - parsed rating feed lines (``feed_parsed``, ``feed_valid``).
+* ``feed`` - parsed rating feed lines (``feed_parsed``, ``feed_valid``,
+  ``feed_joined``); ``devfeed`` - development rows plus the feed;
+* ``movie_lines`` - parsed catalogue lines (``ml_parsed``).
 
 The SQL is written for clarity, not speed: it is the plain definition that
 the Spark jobs are tested against.
@@ -45,8 +47,8 @@ def _fragment(kind: str, args: list[str]) -> str:
     if kind == "grid":
         src, prefix = args
         return _strip_with(_read("_grid.sql")).format(src=src, p=prefix)
-    if kind == "feed":
-        return _strip_with(_read("_feed.sql"))
+    if kind in ("feed", "devfeed", "movie_lines"):
+        return _strip_with(_read(f"_{kind}.sql"))
     raise ValueError(f"unknown SQL fragment {kind!r}")
 
 

@@ -68,6 +68,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def input_fingerprint(spark: SparkSession, paths: Mapping[str, str]) -> list:
     """Names, sizes and modification times of the files behind each input."""
     out = []

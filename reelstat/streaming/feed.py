@@ -30,7 +30,7 @@ from reelstat.operators.effects import predict
 from reelstat.operators.merge import latest_ratings as merge_latest
 from reelstat.operators.prepare import enrich_ratings, with_year
 from reelstat.plans.datasets import FINAL_LAMBDA, RatingData
-from reelstat.plans.workspace import Workspace, path_exists
+from reelstat.plans.workspace import Workspace, is_directory
 from reelstat.sources.rating_feed import (
     parse_rating_lines,
     rejected_rating_rows,
@@ -42,12 +42,19 @@ FILES_PER_TRIGGER = 1
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The raw feed (``file_name, line_no, line``) as a stream of Parquet files."""
-    return (
+    """The raw feed (``file_name, line_no, line``) as a stream of Parquet files.
+
+    ``path`` is the folder the feed files land in; a single file is streamed
+    from its folder with a filter on its name.
+    """
+    reader = (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", int(files_per_trigger))
-        .parquet(path)
     )
+    if not is_directory(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
+    return reader.parquet(path)
 
 
 def _workspace(spark: SparkSession, data_dir: str, feed_path: str) -> Workspace:
@@ -250,7 +257,6 @@ def stream_feed_rmse_daily(
 
 __all__ = [
     "feed_stream",
-    "path_exists",
     "stream_feed_rmse_daily",
     "stream_ingest_rating_lines",
     "stream_latest_ratings",
