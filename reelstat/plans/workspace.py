@@ -115,10 +115,21 @@ class Workspace:
         inputs: Mapping[str, str],
         params: Mapping[str, object] | None = None,
         namespace: str = "reelstat",
+        growing: Mapping[str, str] | None = None,
     ) -> Workspace:
-        """The workspace of a set of input paths and parameters."""
+        """The workspace of a set of input paths and parameters.
+
+        ``inputs`` are identified by their files, so a rewritten table gets a
+        new workspace. ``growing`` inputs (feed folders that streams keep
+        reading) are identified by path only, so new files arriving there
+        resume the same checkpoints.
+        """
         key = json.dumps(
-            {"inputs": input_fingerprint(spark, inputs), "params": dict(params or {})},
+            {
+                "inputs": input_fingerprint(spark, inputs),
+                "growing": dict(sorted((growing or {}).items())),
+                "params": dict(params or {}),
+            },
             sort_keys=True,
             default=str,
         )

@@ -63,9 +63,9 @@ def _workspace(spark: SparkSession, data_dir: str, feed_path: str) -> Workspace:
         {
             "ratings": table_path(data_dir, "ratings"),
             "movies": table_path(data_dir, "movies"),
-            "rating_lines": feed_path,
         },
         namespace="reelstat-stream",
+        growing={"rating_lines": feed_path},
     )
 
 
