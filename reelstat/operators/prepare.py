@@ -23,6 +23,22 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     ).select(*ratings.columns, "title", "genres")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a step that reads every column at least one task per core.
+
+    A large table scans as many splits as it has row groups, so this changes
+    nothing there; a small file written as one row group would otherwise put
+    every map-side step (hashing, partial aggregation, join probes) in one
+    task. Rows are spread by a hash of all columns: a round-robin shuffle
+    would first sort every partition to stay deterministic on retry. Use it
+    only where all columns are needed, since it stops column pruning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *[F.col(c) for c in df.columns])
+    return df
+
+
 def add_rating_year(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Add ``rated_at`` (TIMESTAMP) and ``year`` (UTC calendar year of ``ts``)."""
     return df.withColumn("rated_at", rated_at(ts_col)).withColumn(

@@ -22,14 +22,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import hex_prefix_bucket, split_hash
+from reelstat.operators.prepare import spread
 
 QUANTILE_POINTS = [0.0, 0.25, 0.5, 0.75, 1.0]
 INNER_POINTS = [0.25, 0.5, 0.75]
 
-# Hex digits of the hash used as the bucket key: 16^5 buckets per stratum keep
-# both the bucket table and the straddling bucket small from a few thousand
-# to trillions of rows.
-DEFAULT_BUCKET_DIGITS = 5
+# Rows per hash bucket aimed at when the bucket width is chosen from the row
+# count: the bucket table has about n / 4096 rows, and the one bucket per
+# stratum that is ranked row by row has about 4096 rows, from thousands of
+# rows to trillions (at most 16^7 buckets per stratum).
+ROWS_PER_BUCKET = 4096
+MAX_BUCKET_DIGITS = 7
+
+
+def bucket_digits_for(n_rows: int) -> int:
+    """Hex digits of the hash prefix so that buckets hold about ``ROWS_PER_BUCKET`` rows."""
+    digits = 1
+    while digits < MAX_BUCKET_DIGITS and n_rows / (16**digits) > ROWS_PER_BUCKET:
+        digits += 1
+    return digits
+
 
 Materialize = Callable[[DataFrame, str], DataFrame]
 
@@ -39,15 +51,22 @@ def _inner(values: Sequence[float | None]) -> list[float]:
     return distinct[1:-1] if len(distinct) > 2 else []
 
 
-def quantile_breaks(df: DataFrame, col: str = "rating") -> list[float]:
-    """Inner strata breaks from exact quantiles (linear interpolation).
+def quantile_breaks_and_count(df: DataFrame, col: str = "rating") -> tuple[list[float], int]:
+    """Inner strata breaks from exact quantiles, and the row count, in one pass.
 
     Spark's exact ``percentile`` keeps one counter per distinct value, which
     is tiny for star ratings; use ``approx_quantile_breaks`` for labels with
     many distinct values.
     """
-    row = df.agg(F.percentile(F.col(col), QUANTILE_POINTS).alias("q")).first()
-    return _inner(row["q"] or [])
+    row = df.agg(
+        F.percentile(F.col(col), QUANTILE_POINTS).alias("q"), F.count(F.lit(1)).alias("n")
+    ).first()
+    return _inner(row["q"] or []), int(row["n"])
+
+
+def quantile_breaks(df: DataFrame, col: str = "rating") -> list[float]:
+    """Inner strata breaks from exact quantiles (linear interpolation)."""
+    return quantile_breaks_and_count(df, col)[0]
 
 
 def approx_quantile_breaks(
@@ -107,21 +126,30 @@ def stratified_split(
     strata_col: str = "stratum",
     id_cols: Sequence[str] = ("user_id", "movie_id"),
     tie_cols: Sequence[str] = ("ts", "rating"),
-    bucket_digits: int = DEFAULT_BUCKET_DIGITS,
+    bucket_digits: int | None = None,
+    n_rows: int | None = None,
+    materialize: Materialize | None = None,
 ) -> DataFrame:
     """Add ``is_holdout``: the first ``ceil(n * percent / 100)`` rows of each stratum.
 
     Rows are ordered by the salted hash of ``id_cols``, then ``id_cols``, then
     ``tie_cols`` ascending with NULLs first. Exact repeats are interchangeable.
-    The quota is computed in integers.
+    The quota is computed in integers. The bucket width follows ``n_rows``
+    (counted when not given) unless ``bucket_digits`` fixes it; it changes
+    the work, never the result. ``materialize`` may keep the hashed rows,
+    which both the bucket counts and the marking read.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie in 0..100")
+    if bucket_digits is None:
+        bucket_digits = bucket_digits_for(df.count() if n_rows is None else n_rows)
     h = "_split_hash"
     b = "_split_bucket"
     keyed = df.withColumn(h, split_hash(salt, *id_cols)).withColumn(
         b, hex_prefix_bucket(F.col(h), bucket_digits)
     )
+    if materialize is not None:
+        keyed = materialize(keyed, "keyed")
 
     counts = keyed.groupBy(strata_col, b).agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(strata_col).orderBy(b).rowsBetween(
@@ -217,10 +245,12 @@ def holdout_split(
     if cold not in ("return", "drop"):
         raise ValueError("cold must be 'return' or 'drop'")
     cols = df.columns
+    df = spread(df)
+    n_rows = None
+    if breaks is None:
+        breaks, n_rows = quantile_breaks_and_count(df, label_col)
     strat = rating_strata(df, label_col, breaks)
-    marked = stratified_split(strat, salt, percent)
-    if materialize is not None:
-        marked = materialize(marked, "marked")
+    marked = stratified_split(strat, salt, percent, n_rows=n_rows, materialize=materialize)
     keep = marked.where(~F.col("is_holdout"))
     hold = marked.where(F.col("is_holdout"))
     users = keep.select("user_id").distinct().withColumn("_user_known", F.lit(True))

@@ -10,8 +10,8 @@ effect and per grid value. Two facts remove that:
 
 Scoring explodes each test row into one row per model depth (inside the
 stage, before the partial aggregation), each carrying an array of squared
-errors built by ``transform`` over the grid index, so the aggregate has one
-buffer per grid value and the generated code stays small.
+errors, so the aggregate has one buffer per grid value and the generated
+code stays within the JVM's method size limit.
 """
 
 from __future__ import annotations
@@ -111,14 +111,14 @@ def score_effect_grid(
         scored = lookup(scored, tables[key], key, "effects", alias)
         cols.append(alias)
     # One row per (test row, depth); the squared errors of all penalties are
-    # one array built by a higher-order function, which keeps the generated
-    # code small however long the grid is.
+    # one array. Exploding the depth first keeps the expression at one term
+    # per (penalty, effect), small enough for whole-stage code generation.
     depth = F.col("_depth")
     missing: Column = F.lit(False)
     for k, c in enumerate(cols):
         missing = missing | ((depth > k) & F.col(c).isNull())
 
-    def squared_error(j: Column) -> Column:
+    def squared_error(j: int) -> Column:
         pred: Column = F.lit(mu)
         for k, c in enumerate(cols):
             pred = pred + F.when(depth > k, F.get(F.col(c), j)).otherwise(F.lit(0.0))
@@ -130,7 +130,7 @@ def score_effect_grid(
     exploded = per_row.select(
         depth.alias("depth"),
         missing.cast("long").alias("missing"),
-        F.transform(F.sequence(F.lit(0), F.lit(L - 1)), squared_error).alias("se"),
+        F.array(*[squared_error(j) for j in range(L)]).alias("se"),
     )
     agg = exploded.groupBy("depth").agg(
         F.count(F.lit(1)).alias("n"),

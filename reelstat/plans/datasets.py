@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,20 +79,43 @@ class RatingData:
 
     # Splits --------------------------------------------------------------
 
-    def validation_split(self) -> DataFrame:
+    def _split_table(self, name: str, source, **kwargs) -> DataFrame:
+        """Write one holdout split, keeping its hashed rows cached meanwhile.
+
+        The hashed rows feed the bucket counts, the kept side, the holdout
+        side and both key lists, so they are persisted (memory, then local
+        disk) for the one write instead of being recomputed for each branch;
+        Spark recomputes lost blocks from lineage if an executor goes away.
+        """
+        kept: list[DataFrame] = []
+
+        def keep(frame: DataFrame, _: str) -> DataFrame:
+            frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(frame)
+            return frame
+
+        def release() -> None:
+            for frame in kept:
+                frame.unpersist()
+
         return self.ws.table(
-            "validation_split",
-            lambda: holdout_split(
-                self.joined(),
-                VALIDATION_SALT,
-                VALIDATION_PERCENT,
-                cold="return",
-                keep_label="dev",
-                holdout_label="validation",
-            ),
+            name,
+            lambda: holdout_split(source(), materialize=keep, **kwargs),
             partition_by="split",
+            on_written=release,
         ).select(*JOINED_COLUMNS, "split")
 
+    def validation_split(self) -> DataFrame:
+        return self._split_table(
+            "validation_split",
+            self.joined,
+            salt=VALIDATION_SALT,
+            percent=VALIDATION_PERCENT,
+            cold="return",
+            keep_label="dev",
+            holdout_label="validation",
+        )
+
     def dev(self) -> DataFrame:
         return self.validation_split().where(F.col("split") == "dev").select(*JOINED_COLUMNS)
 
@@ -103,18 +127,15 @@ class RatingData:
         )
 
     def train_test_split(self) -> DataFrame:
-        return self.ws.table(
+        return self._split_table(
             "train_test_split",
-            lambda: holdout_split(
-                self.dev(),
-                TEST_SALT,
-                TEST_PERCENT,
-                cold="drop",
-                keep_label="train",
-                holdout_label="test",
-            ),
-            partition_by="split",
-        ).select(*JOINED_COLUMNS, "split")
+            self.dev,
+            salt=TEST_SALT,
+            percent=TEST_PERCENT,
+            cold="drop",
+            keep_label="train",
+            holdout_label="test",
+        )
 
     def train(self) -> DataFrame:
         return self.train_test_split().where(F.col("split") == "train").select(*JOINED_COLUMNS)

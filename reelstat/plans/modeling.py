@@ -170,16 +170,25 @@ def attach_effects_job(spark: SparkSession, data_dir: str, lam: float = FINAL_LA
 # Tuning --------------------------------------------------------------------
 
 
-def _curves(spark: SparkSession, data_dir: str, depths: list[int]) -> DataFrame:
+def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``depth, lam, n, n_missing, rmse`` for depths 0-4 from one fit and one pass.
+
+    The curves are written once to the workspace; every sweep, the best
+    penalties and the results table read them.
+    """
     rd = data(spark, data_dir)
-    keys = DEFAULT_KEYS[: max(depths)]
-    mu, tables = rd.train_grid(keys)
-    test = with_year(rd.test()) if "year" in keys else rd.test()
-    return score_effect_grid(test, mu, tables, keys, DEFAULT_LAMBDAS, depths)
+
+    def build() -> DataFrame:
+        mu, tables = rd.train_grid(DEFAULT_KEYS)
+        test = with_year(rd.test())
+        return score_effect_grid(test, mu, tables, DEFAULT_KEYS, DEFAULT_LAMBDAS, [0, 1, 2, 3, 4])
+
+    return rd.ws.table("results/tuning_curves", build)
 
 
 def _sweep(spark: SparkSession, data_dir: str, depth: int) -> DataFrame:
-    return _curves(spark, data_dir, [depth]).select("lam", "rmse")
+    curves = tuning_curves(spark, data_dir)
+    return curves.where(F.col("depth") == depth).select("lam", "rmse")
 
 
 def sweep_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,14 +206,9 @@ def sweep_movie_user_genre_year(spark: SparkSession, data_dir: str) -> DataFrame
     return _sweep(spark, data_dir, 4)
 
 
-def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``depth, lam, n, n_missing, rmse`` for depths 0-4 from one fit and one pass."""
-    return _curves(spark, data_dir, [0, 1, 2, 3, 4])
-
-
 def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best penalty of the two-, three- and four-effect curves."""
-    curves = _curves(spark, data_dir, [2, 3, 4])
+    curves = tuning_curves(spark, data_dir).where(F.col("depth") >= 2)
     return best_of_curves(curves).select(
         F.col("depth").cast("int").alias("depth"), "lam", "rmse"
     )
@@ -223,9 +227,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         curves = tuning_curves(spark, data_dir)
         best = best_of_curves(curves.where(F.col("depth") >= 2))
-        point = curves.select(
-            "depth", "lam", "rmse", F.lit(None).cast("boolean").alias("best")
-        )
+        point = curves.select("depth", "lam", "rmse")
         picks = [
             (1, METHOD_MEAN, 0, 0.0),
             (2, METHOD_MOVIE, 1, 0.0),

@@ -153,11 +153,14 @@ class Workspace:
         name: str,
         build: Callable[[], DataFrame],
         partition_by: str | None = None,
+        on_written: Callable[[], None] | None = None,
     ) -> DataFrame:
         """The committed table ``name``, writing it with ``build()`` if absent.
 
         ``partition_by`` writes one sub-folder per value of a low-cardinality
         column (such as a split label), so readers of one part prune the rest.
+        ``on_written`` runs after the write (for example to release data the
+        build kept in memory).
         """
         if name in self._cache:
             return self._cache[name]
@@ -167,7 +170,11 @@ class Workspace:
             writer = build().write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
+            try:
+                writer.parquet(path)
+            finally:
+                if on_written is not None:
+                    on_written()
         df = self.spark.read.parquet(path)
         self._cache[name] = df
         return df
