@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.operators.prepare import spread
+
 # Characters removed from both ends of a line, and from both ends of a field.
 LINE_BLANKS = " \t\r\n"
 FIELD_BLANKS = " \t"
@@ -43,16 +45,24 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed fields and a ``reason`` (NULL for a valid line).
 
     Adds ``user_id, movie_id, rating, ts`` (NULL unless the line is valid) and
-    ``reason``. Lines repeating other lines are kept each time.
+    ``reason``. Lines repeating other lines are kept each time. The trimmed
+    fields are computed once, as columns, and every check reads them.
     """
-    raw = F.col(line_col)
-    trimmed = F.btrim(raw, F.lit(LINE_BLANKS))
-    parts = F.split(trimmed, "::", -1)
-    user_txt = _field(parts, 0)
-    movie_txt = _field(parts, 1)
-    rating_txt = _field(parts, 2)
-    ts_txt = _field(parts, 3)
-
+    base = lines.columns
+    fields = spread(lines).select(
+        *base,
+        F.split(F.btrim(F.col(line_col), F.lit(LINE_BLANKS)), "::", -1).alias("_parts"),
+    ).select(
+        *base,
+        F.size("_parts").alias("_n"),
+        _field(F.col("_parts"), 0).alias("_user"),
+        _field(F.col("_parts"), 1).alias("_movie"),
+        _field(F.col("_parts"), 2).alias("_rating"),
+        _field(F.col("_parts"), 3).alias("_ts"),
+        (F.length(F.btrim(F.col(line_col), F.lit(LINE_BLANKS))) == 0).alias("_blank"),
+    )
+    user_txt, movie_txt = F.col("_user"), F.col("_movie")
+    rating_txt, ts_txt = F.col("_rating"), F.col("_ts")
     rating_val = rating_txt.try_cast("double")
     ts_val = ts_txt.try_cast("bigint")
 
@@ -66,19 +76,21 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ts_ok = ts_txt.rlike(DIGITS) & ts_val.isNotNull() & (ts_val <= MAX_TS)
 
     reason = (
-        F.when(F.length(trimmed) == 0, F.lit("blank"))
-        .when(F.size(parts) != 4, F.lit("fields"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.col("_n") != 4, F.lit("fields"))
         .when(~id_ok, F.lit("id"))
         .when(~rating_ok, F.lit("rating"))
         .when(~ts_ok, F.lit("ts"))
     )
-    valid = reason.isNull()
-    return (
-        lines.withColumn("reason", reason)
-        .withColumn("user_id", F.when(valid, user_txt.try_cast("bigint")))
-        .withColumn("movie_id", F.when(valid, movie_txt.try_cast("bigint")))
-        .withColumn("rating", F.when(valid, rating_val))
-        .withColumn("ts", F.when(valid, ts_val))
+    checked = fields.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return checked.select(
+        *base,
+        "reason",
+        F.when(valid, user_txt.try_cast("bigint")).alias("user_id"),
+        F.when(valid, movie_txt.try_cast("bigint")).alias("movie_id"),
+        F.when(valid, rating_val).alias("rating"),
+        F.when(valid, ts_val).alias("ts"),
     )
 
 
