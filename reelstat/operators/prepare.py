@@ -32,7 +32,10 @@ def spread(df: DataFrame) -> DataFrame:
     task. Rows are spread by a hash of all columns: a round-robin shuffle
     would first sort every partition to stay deterministic on retry. Use it
     only where all columns are needed, since it stops column pruning.
+    Streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target, *[F.col(c) for c in df.columns])
