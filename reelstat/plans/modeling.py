@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.operators.effects import attach_effects as effect_columns
 from reelstat.operators.effects import (
     DEFAULT_KEYS,
     EffectsModel,
-    attach_effects,
     effect_column,
     model_rows,
     predict,
@@ -158,13 +158,13 @@ def rmse_movie_user_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_rmse(spark, data_dir, METHOD_FOUR, 0.0, 4)
 
 
-def attach_effects_job(spark: SparkSession, data_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
+def attach_effects(spark: SparkSession, data_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Every test row with its four shrunken training effects side by side."""
     rd = data(spark, data_dir)
     model = rd.train_model(lam, DEFAULT_KEYS)
     test = with_year(rd.test()).select("user_id", "movie_id", "genres", "year")
     cols = [effect_column(k) for k in DEFAULT_KEYS]
-    return attach_effects(test, model).select("user_id", "movie_id", "genres", "year", *cols)
+    return effect_columns(test, model).select("user_id", "movie_id", "genres", "year", *cols)
 
 
 # Tuning --------------------------------------------------------------------

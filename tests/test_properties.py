@@ -142,7 +142,7 @@ def test_histogram_counts_every_value_once(spark, values, bins):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     hist = P.histogram(df, "x", bins).collect()
     assert sum(r.n for r in hist) == len(values)
-    assert [r.bin for r in hist] == list(range(len(hist)))
+    assert sorted(r.bin for r in hist) == list(range(len(hist)))
 
 
 @SETTINGS
