@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ INNER_POINTS = [0.25, 0.5, 0.75]
 # rows to trillions (at most 16^7 buckets per stratum).
 ROWS_PER_BUCKET = 4096
 MAX_BUCKET_DIGITS = 7
+# Bucket widths above this search the cut in two levels (16^3 coarse buckets).
+COARSE_DIGITS = 3
 
 
 def bucket_digits_for(n_rows: int) -> int:
@@ -119,6 +122,50 @@ def _case(key: Column, mapping: dict, default) -> Column:
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def _find_cuts(
+    counts: DataFrame,
+    strata_col: str,
+    bucket: str,
+    percent: int | None = None,
+    quota_of: dict | None = None,
+) -> dict:
+    """Per stratum, the bucket where the running count reaches the quota.
+
+    ``counts`` has one row per ``(stratum, bucket)`` with ``_cnt``. The quota
+    is ``(total * percent + 99) div 100`` of the stratum, or given per
+    stratum. Returns ``{stratum: (cut bucket, rows still needed in it)}``;
+    strata with a zero quota are absent. The result has one row per stratum,
+    a handful of scalars that are brought to the driver.
+    """
+    running = Window.partitionBy(strata_col).orderBy(bucket).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counts.withColumn("_cum", F.sum("_cnt").over(running))
+    if quota_of is None:
+        ranked = ranked.withColumn(
+            "_quota",
+            F.expr(f"(sum(_cnt) OVER (PARTITION BY `{strata_col}`) * {int(percent)} + 99) div 100"),
+        )
+    else:
+        ranked = ranked.withColumn("_quota", _case(F.col(strata_col), quota_of, 0))
+    rows = (
+        ranked.where((F.col("_quota") > 0) & (F.col("_cum") >= F.col("_quota")))
+        .groupBy(strata_col)
+        .agg(
+            F.min_by(
+                F.struct(
+                    F.col(bucket).alias("cut"),
+                    (F.col("_quota") - (F.col("_cum") - F.col("_cnt"))).alias("need"),
+                ),
+                F.col(bucket),
+            ).alias("c")
+        )
+        .select(strata_col, "c.cut", "c.need")
+        .collect()
+    )
+    return {r[strata_col]: (int(r["cut"]), int(r["need"])) for r in rows}
+
+
 def stratified_split(
     df: DataFrame,
     salt: str,
@@ -152,31 +199,26 @@ def stratified_split(
         keyed = materialize(keyed, "keyed")
 
     counts = keyed.groupBy(strata_col, b).agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(strata_col).orderBy(b).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(strata_col)
-    cuts = (
-        counts.withColumn("_cum", F.sum("_cnt").over(running))
-        .withColumn("_total", F.sum("_cnt").over(whole))
-        .withColumn("_quota", F.expr(f"(_total * {int(percent)} + 99) div 100"))
-        .where((F.col("_quota") > 0) & (F.col("_cum") >= F.col("_quota")))
-        .groupBy(strata_col)
-        .agg(
-            F.min_by(
-                F.struct(
-                    F.col(b).alias("cut"),
-                    (F.col("_quota") - (F.col("_cum") - F.col("_cnt"))).alias("need"),
-                ),
-                F.col(b),
-            ).alias("c")
+    if bucket_digits <= COARSE_DIGITS:
+        found = _find_cuts(counts, strata_col, b, percent=percent)
+    else:
+        # Two levels keep every window small: first the coarse bucket that
+        # straddles each quota, then the fine buckets inside it only.
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        shift = 16 ** (bucket_digits - COARSE_DIGITS)
+        coarse = counts.groupBy(strata_col, F.floor(F.col(b) / shift).alias("_coarse")).agg(
+            F.sum("_cnt").alias("_cnt")
         )
-        .select(strata_col, "c.cut", "c.need")
-    )
-    # One row per stratum: a handful of scalars, safe to bring to the driver.
-    cut_rows = cuts.collect()
-    cut_of = {r[strata_col]: int(r["cut"]) for r in cut_rows}
-    need_of = {r[strata_col]: int(r["need"]) for r in cut_rows}
+        coarse_cut = _find_cuts(coarse, strata_col, "_coarse", percent=percent)
+        coarse_of = {k: v[0] for k, v in coarse_cut.items()}
+        inside = counts.where(
+            F.floor(F.col(b) / shift) == _case(F.col(strata_col), coarse_of, -1)
+        )
+        need_in_coarse = {k: v[1] for k, v in coarse_cut.items()}
+        found = _find_cuts(inside, strata_col, b, quota_of=need_in_coarse)
+        counts.unpersist()
+    cut_of = {k: v[0] for k, v in found.items()}
+    need_of = {k: v[1] for k, v in found.items()}
 
     cut_col = _case(F.col(strata_col), cut_of, -1)
     need_col = _case(F.col(strata_col), need_of, 0)

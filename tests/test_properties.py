@@ -71,10 +71,15 @@ def brute_split(rows, salt, percent):
 
 
 @SETTINGS
-@given(rows=rating_rows, percent=st.integers(0, 100), parts=st.integers(1, 5))
-def test_split_equals_one_window_rank_whatever_the_partitioning(spark, rows, percent, parts):
+@given(
+    rows=rating_rows,
+    percent=st.integers(0, 100),
+    parts=st.integers(1, 5),
+    digits=st.sampled_from([1, 2, 4, 5]),
+)
+def test_split_equals_one_window_rank_whatever_the_partitioning(spark, rows, percent, parts, digits):
     df = spark.createDataFrame(rows, RATING_SCHEMA).repartition(parts)
-    marked = S.stratified_split(S.rating_strata(df), "salt", percent, bucket_digits=1)
+    marked = S.stratified_split(S.rating_strata(df), "salt", percent, bucket_digits=digits)
     got = Counter(
         ((r.user_id, r.movie_id, r.rating, r.ts), r.stratum, r.is_holdout) for r in marked.collect()
     )
