@@ -35,6 +35,35 @@ DEFAULT_LAMBDAS = tuple(i / 4 for i in range(41))
 Materialize = Callable[[DataFrame, str], DataFrame]
 
 
+# A key averaging fewer rows than this gains little from map-side partial
+# aggregation of wide rows, so its rows are shuffled narrow instead.
+NARROW_ROWS_PER_KEY = 16
+
+
+def spread_by_key(df: DataFrame, key: str) -> tuple[DataFrame, str | None]:
+    """Partition rows by ``(key, salt)`` when ``key`` has many small groups.
+
+    Returns the rows and the salt column, or ``df`` and ``None`` when the key
+    has few groups (then partial aggregation already shrinks the shuffle).
+    A key holding more rows than an average partition is hot: its rows get a
+    salt from a hash of the row, so no task holds a whole hot group. Hot keys
+    number at most the partition count, so their list is broadcast.
+    """
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    stats = counts.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rows").alias("rows")).first()
+    n_keys, n_rows = int(stats["keys"]), int(stats["rows"] or 0)
+    if n_keys == 0 or n_rows >= NARROW_ROWS_PER_KEY * n_keys:
+        return df, None
+    hot = counts.where(F.col("_rows") > F.lit(n_rows / parts)).select(key, F.lit(True).alias("_hot"))
+    salt = "_salt"
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted = df.join(F.broadcast(hot), key, "left").withColumn(
+        salt, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(parts))).otherwise(F.lit(0))
+    ).drop("_hot")
+    return salted.repartition(parts, key, salt), salt
+
+
 def fit_effect_grid(
     train: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -54,7 +83,10 @@ def fit_effect_grid(
     L = len(lams)
     tables: dict[str, DataFrame] = {}
     for i, key in enumerate(keys):
-        scored = train
+        base, salt = train, None
+        if i > 0:
+            base, salt = spread_by_key(train, key)
+        scored = base
         prev_cols = []
         for prev in keys[:i]:
             alias = f"_prev_{effect_column(prev)}"
@@ -77,7 +109,17 @@ def fit_effect_grid(
                 for p in prev_cols:
                     r = r - F.get(F.col(p), j)
                 sums.append(F.sum(r).alias(f"_s{j}"))
-            agg = scored.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("n"))
+            if salt is None:
+                agg = scored.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("n"))
+            else:
+                # Rows already sit in (key, salt) partitions: this aggregate
+                # needs no shuffle, and the next one moves one row per
+                # (key, salt) instead of one wide partial row per task.
+                part = scored.groupBy(key, salt).agg(*sums, F.count(F.lit(1)).alias("n"))
+                agg = part.groupBy(key).agg(
+                    *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(L)],
+                    F.sum("n").alias("n"),
+                )
             effects = F.array(
                 *[F.col(f"_s{j}") / (F.col("n") + F.lit(float(l))) for j, l in enumerate(lams)]
             )
