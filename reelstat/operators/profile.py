@@ -151,8 +151,9 @@ def histogram(values: DataFrame, col: str, bins: int, log10: bool = False) -> Da
 def user_mean_rating(train: DataFrame, min_users: int = 100) -> DataFrame:
     """Raw mean rating per user, kept only when there are ``min_users`` users.
 
-    The threshold counts users, not a user's ratings: this is the filter as
-    the original analysis executes it (after an ungrouped summary). The user
+    The threshold counts users, not a user's ratings: the filter follows an
+    ungrouped summary, so it sees the number of users. Use
+    ``active_user_mean_rating`` to keep users with many ratings. The user
     count is one scalar, so the decision is made on the driver.
     """
     means = train.groupBy("user_id").agg(F.avg("rating").alias("mean"))
