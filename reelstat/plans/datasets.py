@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.effects import (
     DEFAULT_KEYS,
-    KIND_OF_KEY,
     EffectsModel,
     fit_effects,
     global_mean,
@@ -191,6 +190,3 @@ class RatingData:
         source = with_year(self.train()) if "year" in keys else self.train()
         return fit_effect_grid(source, keys, lams, mu=mu, materialize=self.ws.materializer(tag))
 
-
-def kinds(keys: Sequence[str]) -> list[str]:
-    return [KIND_OF_KEY.get(k, k) for k in keys]
