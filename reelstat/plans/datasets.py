@@ -167,9 +167,15 @@ class RatingData:
         if mu is None:
             raise ValueError(f"{name}: no rows to fit on")
         source = with_year(df) if "year" in keys else df
-        return fit_effects(
+        model = fit_effects(
             source, keys, lam, mu=mu, n=n, materialize=self.ws.materializer(name)
         )
+        # The model's scalars and penalty are stored beside its effect tables.
+        self.ws.scalars(
+            f"{name}/model",
+            lambda: {"mu": model.mu, "n": model.n, "lam": model.lam, "keys": list(model.keys)},
+        )
+        return model
 
     def train_model(self, lam: float, keys: Sequence[str] = DEFAULT_KEYS) -> EffectsModel:
         """Effects fitted on training at one penalty (tables shared by prefixes)."""
