@@ -11,7 +11,6 @@ from reelstat.operators.effects import predict
 from reelstat.operators.evaluate import rmse
 from reelstat.operators.prepare import with_year
 from reelstat.plans.datasets import RatingData
-from reelstat.plans.modeling import tuning_curves
 from reelstat.sources.rating_feed import ingest_rating_lines
 from reelstat.sources.tables import load_rating_lines, load_ratings
 
@@ -55,10 +54,37 @@ def test_feed_validation_has_no_python(spark, sf001):
 
 
 def test_tuning_scores_in_one_aggregation_without_python(spark, sf001):
-    text = plan(tuning_curves(spark, sf001))
+    from reelstat.operators.effects import DEFAULT_KEYS
+    from reelstat.operators.tuning import DEFAULT_LAMBDAS, score_effect_grid
+
+    rd = RatingData(spark, sf001)
+    mu, tables = rd.train_grid()
+    curves = score_effect_grid(with_year(rd.test()), mu, tables, DEFAULT_KEYS, DEFAULT_LAMBDAS, [0, 1, 2, 3, 4])
+    text = plan(curves)
     assert_clean(text)
+    # One aggregation by depth over the exploded test rows.
+    assert text.count("Keys [1]: [depth") >= 1
 
 
 def test_filters_reach_the_scan(spark, sf001):
     text = plan(load_ratings(spark, sf001).where(F.col("movie_id") == 7).select("rating"))
     assert "PushedFilters: [IsNotNull(movie_id), EqualTo(movie_id,7)]" in text
+
+
+def test_recommendations_join_on_rank_without_pairs(spark, sf001):
+    from reelstat.operators.recommend import recommend_top_n
+
+    rd = RatingData(spark, sf001)
+    text = plan(recommend_top_n(rd.final_model(), rd.dev(), 10))
+    assert_clean(text)
+
+
+def test_grid_user_sums_aggregate_without_a_wide_shuffle(spark, sf001):
+    from reelstat.operators.tuning import fit_effect_grid
+
+    rd = RatingData(spark, sf001)
+    mu, _ = rd.train_mean()
+    _, tables = fit_effect_grid(with_year(rd.train()), ("movie_id", "user_id"), mu=mu)
+    text = plan(tables["user_id"])
+    assert "hashpartitioning(user_id" in text and "_salt" in text
+    assert_clean(text)
