@@ -3,7 +3,9 @@
 Stages, each a written table of the workspace (so a stopped run resumes from
 the last table it wrote, and later jobs reuse them):
 
-1. read ``ratings`` and ``movies`` with fixed schemas and join them;
+1. read ``ratings`` and ``movies`` with fixed schemas, validate the rating log
+   (counts written as a table; limits exceeded are logged, or fail the run
+   with ``fail_on_quality=True``) and join them;
 2. ``validation_split`` (dev and validation tables) and
    ``train_test_split`` (train and test tables);
 3. profile tables of the development set;
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators import profile as P
+from reelstat.operators.quality import check_quality, ratings_quality_report
 from reelstat.plans import modeling
 from reelstat.plans.datasets import FINAL_LAMBDA, RatingData
 
@@ -34,9 +37,15 @@ PROFILE_TABLES = {
 }
 
 
-def rating_model_report(spark: SparkSession, data_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
+def rating_model_report(
+    spark: SparkSession, data_dir: str, lam: float = FINAL_LAMBDA, fail_on_quality: bool = False
+) -> DataFrame:
     """Results table of the nine candidate models plus the final validation error."""
     rd = RatingData(spark, data_dir)
+    quality = rd.ws.table(
+        "profiles/ratings_quality", lambda: ratings_quality_report(rd.ratings(), rd.movies())
+    )
+    check_quality(quality, fail=fail_on_quality)
     rd.validation_split()
     rd.train_test_split()
     dev = rd.dev()
