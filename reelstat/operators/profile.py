@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.binning import histogram_bin, histogram_edges, python_bin
-from reelstat.functions.columns import is_whole, rating_year
+from reelstat.functions.columns import is_whole, rating_day, rating_year
 
 HISTOGRAM_SCHEMA = "bin int, lo double, hi double, n bigint"
 
@@ -108,6 +108,22 @@ def ratings_by_year(df: DataFrame) -> DataFrame:
     )
 
 
+def ratings_per_movie_day(df: DataFrame) -> DataFrame:
+    """``movie_id, day, n, mean_rating`` per movie and UTC calendar day of rating.
+
+    Every row counts, repeats included. Partial sums per task come before the
+    shuffle, so a movie holding a large share of the rows moves one row per
+    task and day, not its rows. The mean is the rating sum over the count,
+    as the streaming job keeps it.
+    """
+    return (
+        df.withColumn("day", rating_day("ts"))
+        .groupBy("movie_id", "day")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_sum"))
+        .select("movie_id", "day", F.col("n").cast("long").alias("n"), (F.col("_sum") / F.col("n")).alias("mean_rating"))
+    )
+
+
 def ratings_by_genre_combination(df: DataFrame) -> DataFrame:
     """``genres, n, n_movies, mean_rating`` per whole genres string (NULL is a group)."""
     return df.groupBy("genres").agg(

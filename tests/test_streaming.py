@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import rating_day
 from reelstat.operators.merge import latest_ratings
+from reelstat.operators.profile import ratings_per_movie_day
 from reelstat.sources.rating_feed import ingest_rating_lines
 from reelstat.sources.tables import load_ratings
 from reelstat.streaming import feed as S
@@ -71,12 +72,7 @@ def test_stream_movie_day_counts_equal_batch(spark, sf0001, scratch, feed_folder
     S.stream_ratings_per_movie_day(spark, sf0001, landing)
     landing = _feed(scratch, folder, [1, 2])
     got = S.stream_ratings_per_movie_day(spark, sf0001, landing)
-    want = (
-        ingest_rating_lines(lines)
-        .withColumn("day", rating_day("ts"))
-        .groupBy("movie_id", "day")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
-    )
+    want = ratings_per_movie_day(ingest_rating_lines(lines))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
