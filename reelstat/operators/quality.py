@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import on_half_star_scale
@@ -22,12 +22,6 @@ DEFAULT_LIMITS = {
 }
 
 
-QUALITY_SCHEMA = (
-    "n_rows bigint, n_repeat_rows bigint, n_rerated_pairs bigint, "
-    "n_null_ts bigint, n_unknown_movie bigint, n_off_scale bigint"
-)
-
-
 class DataQualityError(ValueError):
     """Raised when a quality count exceeds its limit and failing is requested."""
 
@@ -35,41 +29,48 @@ class DataQualityError(ValueError):
 def ratings_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row of counts: repeats, re-rated pairs, NULL times, unknown movies, off-scale.
 
-    Three aggregations: one over all rows, one over the distinct rows (which
-    ``distinct`` compares NULL-safely), and an anti join with the catalogue.
+    One scan of the rating log, then aggregates that shrink at every step:
+
+    1. distinct rows with their multiplicity (``groupBy`` compares NULLs as
+       equal, as ``distinct`` does); exact repeats of a row collapse in each
+       task before the shuffle, so a row repeated a billion times moves once
+       per task;
+    2. per (user, movie) pair: rows, distinct versions, NULL times, off-scale;
+    3. per movie: the pair counts summed, one partial row per task and movie,
+       so a movie holding a third of the log is no hot key;
+    4. the per-movie table meets the catalogue's movie ids (one row per movie
+       on each side), and a global sum gives the report.
     """
     r = ratings.select("user_id", "movie_id", "rating", "ts")
-    base = r.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col("ts").isNull().cast("long")).alias("n_null_ts"),
-        F.sum((~F.coalesce(on_half_star_scale("rating"), F.lit(False))).cast("long")).alias(
-            "n_off_scale"
-        ),
-    )
-    distinct_rows = r.distinct()
-    pairs = (
-        distinct_rows.groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .agg(
-            F.sum("_versions").alias("n_distinct_rows"),
-            F.sum((F.col("_versions") >= 2).cast("long")).alias("n_rerated_pairs"),
-        )
+    off_scale = (~F.coalesce(on_half_star_scale("rating"), F.lit(False))).cast("long")
+    rows = r.groupBy("user_id", "movie_id", "rating", "ts").agg(F.count(F.lit(1)).alias("_c"))
+    pairs = rows.groupBy("user_id", "movie_id").agg(
+        F.sum("_c").alias("_rows"),
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum(F.col("ts").isNull().cast("long") * F.col("_c")).alias("_null_ts"),
+        F.sum(off_scale * F.col("_c")).alias("_off_scale"),
     )
-    unknown = r.join(movies.select("movie_id"), "movie_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("n_unknown_movie")
+    per_movie = pairs.groupBy("movie_id").agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_versions").alias("_distinct"),
+        F.sum((F.col("_versions") >= 2).cast("long")).alias("_rerated"),
+        F.sum("_null_ts").alias("_null_ts"),
+        F.sum("_off_scale").alias("_off_scale"),
     )
-    # Each part is one row of counts; they are combined on the driver.
-    b, p, u = base.first(), pairs.first(), unknown.first()
-    n_rows = int(b["n_rows"])
-    values = (
-        n_rows,
-        n_rows - int(p["n_distinct_rows"] or 0),
-        int(p["n_rerated_pairs"] or 0),
-        int(b["n_null_ts"] or 0),
-        int(u["n_unknown_movie"] or 0),
-        int(b["n_off_scale"] or 0),
+    known = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
+    flagged = per_movie.join(known, "movie_id", "left")
+
+    def total(c) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    return flagged.agg(
+        total("_rows").alias("n_rows"),
+        (total("_rows") - total("_distinct")).alias("n_repeat_rows"),
+        total("_rerated").alias("n_rerated_pairs"),
+        total("_null_ts").alias("n_null_ts"),
+        total(F.when(F.col("_known").isNull(), F.col("_rows"))).alias("n_unknown_movie"),
+        total("_off_scale").alias("n_off_scale"),
     )
-    return ratings.sparkSession.createDataFrame([values], QUALITY_SCHEMA)
 
 
 def check_quality(
