@@ -13,6 +13,7 @@ import pytest
 
 from reelstat.operators.effects import fit_effects
 from reelstat.operators.prepare import with_year
+from reelstat.operators.quality import ratings_quality_report
 from reelstat.operators.recommend import recommend_top_n
 from reelstat.operators.tuning import fit_effect_grid
 
@@ -104,3 +105,41 @@ def test_recommendations_equal_brute_force(hot):
     for r in recommend_top_n(model, df, n=5).orderBy("user_id", "rank").collect():
         got[r.user_id].append(r.movie_id)
     assert dict(got) == want
+
+
+def brute_quality(rows, known_movies):
+    distinct = set(rows)
+    versions = defaultdict(int)
+    for r in distinct:
+        versions[(r[0], r[1])] += 1
+    return {
+        "n_rows": len(rows),
+        "n_repeat_rows": len(rows) - len(distinct),
+        "n_rerated_pairs": sum(1 for v in versions.values() if v >= 2),
+        "n_null_ts": sum(1 for r in rows if r[3] is None),
+        "n_unknown_movie": sum(1 for r in rows if r[1] not in known_movies),
+        "n_off_scale": sum(1 for r in rows if not (0.5 <= r[2] <= 5 and r[2] * 2 == int(r[2] * 2))),
+    }
+
+
+def test_quality_report_with_hot_movie_and_hot_row(spark):
+    """A third of the rows are one movie, many of them one repeated row.
+
+    Odd rows too: NULL times, re-rated pairs, an off-scale rating and movies
+    missing from the catalogue.
+    """
+    base = [(r[0], r[1], r[2], r[3]) for r in hot_rows()]
+    repeated = (HOT_USER + 1, HOT_MOVIE, 4.0, 946684800)
+    odd = [repeated] * 500 + [
+        (3, HOT_MOVIE, 2.5, None),
+        (3, HOT_MOVIE, 2.5, None),
+        (3, HOT_MOVIE, 3.0, None),
+        (4, 5, 7.0, 946684801),
+        (5, 99999, 3.0, 946684802),
+    ]
+    rows = base + odd
+    known = {m for m in range(1, 300)} | {HOT_MOVIE}
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint").repartition(6)
+    movies = spark.createDataFrame([(m, "t", "Drama") for m in sorted(known)], "movie_id bigint, title string, genres string")
+    got = ratings_quality_report(ratings, movies).first().asDict()
+    assert got == brute_quality(rows, known)
