@@ -23,23 +23,49 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     ).select(*ratings.columns, "title", "genres")
 
 
+def input_bytes(df: DataFrame, max_files: int) -> int | None:
+    """Total size of the files ``df`` reads, or None beyond ``max_files`` files.
+
+    Only file metadata is read (no Spark job). The file count bounds the
+    status calls, so a large table answers None at once.
+    """
+    files = df.inputFiles()
+    if len(files) > max_files:
+        return None
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
+
+
+# Inputs below this size are cheap to shuffle whole; only they are spread.
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a step that reads every column at least one task per core.
 
-    A large table scans as many splits as it has row groups, so this changes
-    nothing there; a small file written as one row group would otherwise put
-    every map-side step (hashing, partial aggregation, join probes) in one
-    task. Rows are spread by a hash of all columns: a round-robin shuffle
-    would first sort every partition to stay deterministic on retry. Use it
+    A small input written as a few files of one row group each scans as a few
+    tasks, which would put every map-side step (hashing, partial aggregation,
+    join probes) on a few cores. Such an input (fewer files than cores, under
+    ``SPREAD_MAX_BYTES`` in all) is shuffled by a hash of all columns; a
+    round-robin shuffle would first sort every partition to stay
+    deterministic on retry. Larger inputs are returned as they are: they scan
+    as one task per row group already. The decision reads file metadata
+    only, never runs a job, so it costs nothing on a large table. Use it
     only where all columns are needed, since it stops column pruning.
     Streams are left as they are.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *[F.col(c) for c in df.columns])
-    return df
+    size = input_bytes(df, max_files=target - 1)
+    if size is None or size == 0 or size > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(target, *[F.col(c) for c in df.columns])
 
 
 def add_rating_year(df: DataFrame, ts_col: str = "ts") -> DataFrame:

@@ -88,3 +88,22 @@ def test_grid_user_sums_aggregate_without_a_wide_shuffle(spark, sf001):
     text = plan(tables["user_id"])
     assert "hashpartitioning(user_id" in text and "_salt" in text
     assert_clean(text)
+
+
+def test_spread_decides_without_running_a_job(spark, sf001):
+    """Choosing whether to spread reads file metadata only, even over a shuffled join."""
+    from reelstat.operators.prepare import enrich_ratings, spread
+    from reelstat.sources.tables import load_movies
+
+    sc = spark.sparkContext
+    tracker = sc.statusTracker()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = enrich_ratings(load_ratings(spark, sf001), load_movies(spark, sf001))
+        sc.setJobGroup("spread-decision", "spread-decision")
+        spread(joined)
+        assert tracker.getJobIdsForGroup("spread-decision") == []
+    finally:
+        sc.setJobGroup("", "")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
