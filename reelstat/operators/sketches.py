@@ -13,11 +13,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Materialize = Callable[[DataFrame, str], DataFrame]
+
 
 def approx_distinct(
     df: DataFrame,
@@ -48,8 +50,10 @@ def approx_distinct(
 def _misra_gries_partition(key: str, k: int):
     """A ``mapInPandas`` function summarizing one partition in ``k`` counters.
 
-    Self-contained (no module references) so executors need nothing but
-    numpy and pandas to run it.
+    Besides its counters, each partition emits one row with a NULL key whose
+    ``rows`` is the number of rows it read, so the total needs no second
+    scan. Self-contained (no module references) so executors need nothing
+    but numpy and pandas to run it.
     """
 
     def summarize(batches):
@@ -64,7 +68,9 @@ def _misra_gries_partition(key: str, k: int):
             return {v: c - cut for v, c in counts.items() if c - cut > 0}
 
         counts: dict = {}
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             values, n = np.unique(pdf[key].to_numpy(), return_counts=True)
             for v, c in zip(values.tolist(), n.tolist()):
                 counts[v] = counts.get(v, 0) + c
@@ -73,34 +79,47 @@ def _misra_gries_partition(key: str, k: int):
         counts = reduce(counts)
         yield pd.DataFrame(
             {
-                key: pd.Series(list(counts.keys()), dtype="int64"),
-                "n_est": pd.Series(list(counts.values()), dtype="int64"),
+                key: pd.array([*counts.keys(), None], dtype="Int64"),
+                "n_est": pd.array([*counts.values(), 0], dtype="int64"),
+                "rows": pd.array([0] * len(counts) + [rows], dtype="int64"),
             }
         )
 
     return summarize
 
 
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, eps: float = 0.001) -> DataFrame:
+def heavy_hitters(
+    df: DataFrame,
+    key: str,
+    share: float = 0.01,
+    eps: float = 0.001,
+    materialize: Materialize | None = None,
+) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with estimated counts.
 
     Every key with true count >= ``share * N`` is reported, none below
     ``(share - eps) * N``, and each ``n_est`` is within ``eps * N`` (below the
-    true count, never above).
+    true count, never above). The rows are read once: the per-partition
+    summaries also carry the row count. ``materialize`` may keep the merged
+    summaries (at most ``1 / eps`` rows per task), which the total, the cut
+    and the result all read.
     """
     if not 0 < eps < share <= 1:
         raise ValueError("need 0 < eps < share <= 1")
     k = int(math.ceil(1.0 / eps))
-    schema = f"{key} bigint, n_est bigint"
+    schema = f"{key} bigint, n_est bigint, rows bigint"
     partial = df.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull())
     summaries = partial.mapInPandas(_misra_gries_partition(key, k), schema)
-    merged = summaries.groupBy(key).agg(F.sum("n_est").alias("n_est"))
-    total = df.where(F.col(key).isNotNull()).count()
+    merged = summaries.groupBy(key).agg(F.sum("n_est").alias("n_est"), F.sum("rows").alias("rows"))
+    if materialize is not None:
+        merged = materialize(merged, f"heavy_hitters_{key}_k{k}")
+    total = merged.where(F.col(key).isNull()).agg(F.sum("rows")).first()[0] or 0
+    counters = merged.where(F.col(key).isNotNull()).select(key, "n_est")
     # The (k+1)-th largest merged counter; subtracting it keeps the error bound.
-    cut_row = merged.orderBy(F.col("n_est").desc()).offset(k).limit(1).first()
+    cut_row = counters.orderBy(F.col("n_est").desc()).offset(k).limit(1).first()
     cut = int(cut_row["n_est"]) if cut_row is not None else 0
     threshold = (share - eps) * total
-    return merged.select(key, (F.col("n_est") - F.lit(cut)).alias("n_est")).where(
+    return counters.select(key, (F.col("n_est") - F.lit(cut)).alias("n_est")).where(
         (F.col("n_est") > 0) & (F.col("n_est") >= F.lit(threshold))
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators.sketches import approx_distinct, approx_median, heavy_hitters
+from reelstat.plans.datasets import RatingData
 from reelstat.sources.tables import load_ratings
 
 
@@ -18,8 +19,14 @@ def approx_distinct_users_movies(spark: SparkSession, data_dir: str) -> DataFram
 def approx_popular_movies(
     spark: SparkSession, data_dir: str, share: float = 0.01, eps: float = 0.001
 ) -> DataFrame:
-    """Movies holding at least ``share`` of all ratings (Misra-Gries summaries)."""
-    return heavy_hitters(load_ratings(spark, data_dir), "movie_id", share, eps)
+    """Movies holding at least ``share`` of all ratings (Misra-Gries summaries).
+
+    The merged summaries are written once, so the rating log is read once.
+    """
+    ws = RatingData(spark, data_dir).ws
+    return heavy_hitters(
+        load_ratings(spark, data_dir), "movie_id", share, eps, materialize=ws.materializer("sketches")
+    )
 
 
 def approx_movie_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
