@@ -6,7 +6,7 @@ chains of them; only scalars such as a minimum and maximum reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,15 +164,23 @@ def histogram(values: DataFrame, col: str, bins: int, log10: bool = False) -> Da
     )
 
 
-def user_mean_rating(train: DataFrame, min_users: int = 100) -> DataFrame:
+def user_mean_rating(
+    train: DataFrame,
+    min_users: int = 100,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> DataFrame:
     """Raw mean rating per user, kept only when there are ``min_users`` users.
 
     The threshold counts users, not a user's ratings: the filter follows an
     ungrouped summary, so it sees the number of users. Use
     ``active_user_mean_rating`` to keep users with many ratings. The user
     count is one scalar, so the decision is made on the driver.
+    ``materialize`` may write the means once, so that counting them and
+    returning them do not aggregate the ratings twice.
     """
     means = train.groupBy("user_id").agg(F.avg("rating").alias("mean"))
+    if materialize is not None:
+        means = materialize(means, "user_means")
     if means.count() >= int(min_users):
         return means
     return means.where(F.lit(False))

@@ -105,7 +105,8 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_mean_rating(spark: SparkSession, data_dir: str, min_users: int = 100) -> DataFrame:
     """Raw mean rating per training user, with the user-count filter as executed."""
-    return user_means(data(spark, data_dir).train(), min_users)
+    rd = data(spark, data_dir)
+    return user_means(rd.train(), min_users, materialize=rd.ws.materializer("profiles/train"))
 
 
 def active_user_mean_rating(spark: SparkSession, data_dir: str, min_ratings: int = 100) -> DataFrame:
