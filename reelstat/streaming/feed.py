@@ -76,23 +76,29 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def _batch_tables(ws: Workspace, prefix: str) -> DataFrame | None:
-    """Union of the committed ``prefix/batch-*`` tables, with their batch id."""
+def _committed_ids(ws: Workspace, prefix: str, kind: str) -> dict[int, str]:
+    """Committed ``prefix/<kind>-<id>`` tables by id (first committed attempt)."""
     spark = ws.spark
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(f"{ws.root}/{prefix}/batch-*/*/_SUCCESS")
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{ws.root}/{prefix}/{kind}-*/*/_SUCCESS")
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(jpath) or []
-    by_batch: dict[int, str] = {}
+    by_id: dict[int, str] = {}
     for st in found:
         attempt = st.getPath().getParent()
-        batch = int(attempt.getParent().getName().split("-", 1)[1])
-        by_batch.setdefault(batch, str(attempt.toString()))
-        by_batch[batch] = min(by_batch[batch], str(attempt.toString()))
-    if not by_batch:
+        n = int(attempt.getParent().getName().split("-", 1)[1])
+        by_id.setdefault(n, str(attempt.toString()))
+        by_id[n] = min(by_id[n], str(attempt.toString()))
+    return by_id
+
+
+def _batch_tables(ws: Workspace, prefix: str, after: int = -1) -> DataFrame | None:
+    """Union of the committed ``prefix/batch-*`` tables after batch ``after``."""
+    by_batch = _committed_ids(ws, prefix, "batch")
+    paths = [by_batch[b] for b in sorted(by_batch) if b > after]
+    if not paths:
         return None
-    paths = [by_batch[b] for b in sorted(by_batch)]
-    return spark.read.parquet(*paths)
+    return ws.spark.read.parquet(*paths)
 
 
 def _foreach_batch_tables(ws: Workspace, prefix: str, shape: Callable[[DataFrame], DataFrame]):
@@ -167,12 +173,24 @@ def stream_latest_ratings(
         rows.writeStream.foreachBatch(_foreach_batch_tables(ws, prefix, merge_latest))
         .option("checkpointLocation", f"{ws.root}/{prefix}/_checkpoint")
     )
-    updates = _batch_tables(ws, prefix)
     base = load_ratings(spark, data_dir)
-    if updates is None:
+    batches = _committed_ids(ws, prefix, "batch")
+    if not batches:
         return merge_latest(base)
-    last = updates.agg(F.max("batch_id")).first()[0]
-    return ws.table(f"{prefix}/snapshot-{int(last):012d}", lambda: merge_latest(base, updates))
+    last = max(batches)
+    # Latest-wins is a maximum, so the newest earlier snapshot merged with the
+    # batches after it equals the log merged with every batch: each run reads
+    # only what arrived since the last snapshot.
+    earlier = {n: p for n, p in _committed_ids(ws, prefix, "snapshot").items() if n < last}
+
+    def build() -> DataFrame:
+        if not earlier:
+            return merge_latest(base, _batch_tables(ws, prefix))
+        prev = max(earlier)
+        snapshot = spark.read.parquet(earlier[prev])
+        return merge_latest(snapshot, _batch_tables(ws, prefix, after=prev))
+
+    return ws.table(f"{prefix}/snapshot-{last:012d}", build)
 
 
 def _latest_state(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -66,6 +66,20 @@ def test_stream_latest_equals_batch_merge(spark, sf0001, scratch, feed_folder):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_stream_latest_builds_each_snapshot_from_the_last(spark, sf0001, scratch, feed_folder):
+    """Three runs as files arrive; each run's table equals the batch merge of what arrived."""
+    folder, lines = feed_folder
+    base = load_ratings(spark, sf0001)
+    arrived = []
+    for part in range(3):
+        landing = _feed(scratch, folder, [part])
+        arrived.append(part)
+        got = S.stream_latest_ratings(spark, sf0001, landing)
+        seen = lines.where((F.col("line_no") % 3).isin(arrived))
+        want = latest_ratings(base, ingest_rating_lines(seen))
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
 def test_stream_movie_day_counts_equal_batch(spark, sf0001, scratch, feed_folder):
     folder, lines = feed_folder
     landing = _feed(scratch, folder, [0])
