@@ -194,14 +194,39 @@ def stream_latest_ratings(
 
 
 def _latest_state(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the aggregate row of the latest batch that updated it."""
+    """Per key, the aggregate row (with its ``batch_id``) of the latest batch that updated it."""
     return (
         updates.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("s"))
-        .select(*keys, *[F.col(f"s.{v}").alias(v) for v in values])
+        .agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("s"))
+        .select(*keys, *[F.col(f"s.{v}").alias(v) for v in values], F.col("s.batch_id").alias("batch_id"))
     )
 
 
+def _folded_state(ws: Workspace, prefix: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """The current state table, written once per last batch.
+
+    Taking the latest batch per key is a maximum, so the newest earlier state
+    table folded with the batches after it equals a fold of every batch: each
+    run reads only what arrived since the last state table.
+    """
+    batches = _committed_ids(ws, prefix, "batch")
+    if not batches:
+        return None
+    last = max(batches)
+    earlier = {n: p for n, p in _committed_ids(ws, prefix, "state").items() if n < last}
+
+    def build() -> DataFrame:
+        if not earlier:
+            return _latest_state(_batch_tables(ws, prefix), keys, values)
+        prev = max(earlier)
+        cols = [*keys, *values, "batch_id"]
+        state = ws.spark.read.parquet(earlier[prev]).select(*cols)
+        newer = _batch_tables(ws, prefix, after=prev).select(*cols)
+        return _latest_state(state.unionByName(newer), keys, values)
+
+    return ws.table(f"{prefix}/state-{last:012d}", build)
+
+
 def stream_ratings_per_movie_day(
     spark: SparkSession, data_dir: str, feed_path: str | None = None
 ) -> DataFrame:
@@ -226,10 +251,9 @@ def stream_ratings_per_movie_day(
         .foreachBatch(_foreach_batch_tables(ws, prefix, lambda b: b))
         .option("checkpointLocation", f"{ws.root}/{prefix}/_checkpoint")
     )
-    updates = _batch_tables(ws, prefix)
-    if updates is None:
+    state = _folded_state(ws, prefix, ["movie_id", "day"], ["n", "rating_sum"])
+    if state is None:
         return spark.createDataFrame([], "movie_id bigint, day date, n bigint, mean_rating double")
-    state = _latest_state(updates, ["movie_id", "day"], ["n", "rating_sum"])
     return state.select(
         "movie_id", "day", F.col("n").cast("long").alias("n"),
         (F.col("rating_sum") / F.col("n")).alias("mean_rating"),
@@ -264,10 +288,9 @@ def stream_feed_rmse_daily(
         .foreachBatch(_foreach_batch_tables(ws, prefix, lambda b: b))
         .option("checkpointLocation", f"{ws.root}/{prefix}/_checkpoint")
     )
-    updates = _batch_tables(ws, prefix)
-    if updates is None:
+    state = _folded_state(ws, prefix, ["day"], ["n", "sse"])
+    if state is None:
         return spark.createDataFrame([], "day date, n bigint, rmse double")
-    state = _latest_state(updates, ["day"], ["n", "sse"])
     return state.select(
         "day", F.col("n").cast("long").alias("n"), F.sqrt(F.col("sse") / F.col("n")).alias("rmse")
     )
