@@ -94,7 +94,9 @@ def test_stream_daily_error_equals_batch(spark, sf0001, scratch, feed_folder):
     from reelstat.plans.ingest import score_rating_feed
 
     folder, lines = feed_folder
-    landing = _feed(scratch, folder, [0, 1, 2])
+    landing = _feed(scratch, folder, [0])
+    S.stream_feed_rmse_daily(spark, sf0001, landing)
+    landing = _feed(scratch, folder, [1, 2])
     got = S.stream_feed_rmse_daily(spark, sf0001, landing)
     scored = score_rating_feed(spark, sf0001).join(
         ingest_rating_lines(lines).select("file_name", "line_no", "ts"), ["file_name", "line_no"]
