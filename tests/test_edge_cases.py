@@ -149,3 +149,14 @@ def test_percent_must_be_a_share(spark, bad):
     df = S.rating_strata(spark.createDataFrame([(1, 1, 3.0, 0)], RATING_SCHEMA))
     with pytest.raises(ValueError):
         S.stratified_split(df, "s", bad)
+
+
+def test_quality_report_of_an_empty_log_is_zeros(spark):
+    from reelstat.operators.quality import check_quality, ratings_quality_report
+
+    ratings = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    movies = spark.createDataFrame([(1, "t", "Drama")], "movie_id bigint, title string, genres string")
+    report = ratings_quality_report(ratings, movies)
+    assert [f.dataType.simpleString() for f in report.schema.fields] == ["bigint"] * 6
+    assert tuple(report.first()) == (0, 0, 0, 0, 0, 0)
+    assert check_quality(report) == {}
