@@ -1,9 +1,11 @@
-"""BK-trees over integers under the Hamming distance."""
+"""BK-trees over 64-bit integers, signed or not, under the Hamming distance."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+BITS_64 = (1 << 64) - 1  # without it, a difference of two signs would count as a negative number
+
 
 class BKTree:
     """Distinct integers; each child hangs on the edge of its distance to the parent."""
@@ -16,7 +18,7 @@ class BKTree:
             self.root = (value, {})
             return
         node, children = self.root
-        while distance := (node ^ value).bit_count():
+        while distance := ((node ^ value) & BITS_64).bit_count():
             if distance not in children:
                 children[distance] = (value, {})
                 return
@@ -31,7 +33,7 @@ class BKTree:
         found, open_nodes = [], [self.root] if self.root else []
         while open_nodes:
             node, children = open_nodes.pop()
-            distance = (node ^ value).bit_count()
+            distance = ((node ^ value) & BITS_64).bit_count()
             if distance <= radius:
                 found.append(node)
             if children:
