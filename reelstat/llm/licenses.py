@@ -69,7 +69,8 @@ def licence_spans(docs: DataFrame, shift: int = 3, coverage: float = 0.8) -> Dat
     templates = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(TEMPLATES)], "template int, label string, statement string")
     templates = templates.withColumn("words", words_of(F.col("statement"))).select("template", "label", F.size("words").alias("size"), F.posexplode(_grams(F.col("words"))).alias("at", "gram"))
     grams = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words"))
-    grams = grams.select("doc_id", "text_key", F.posexplode(_grams(F.col("words"))).alias("place", "gram"))
+    # posexplode() would add a filter on the hashes, which Spark moves below "words" and so splits the text again for each word.
+    grams = grams.select("doc_id", "text_key", F.posexplode_outer(_grams(F.col("words"))).alias("place", "gram"))
     document = ["doc_id", "text_key", "template", "label", "size"]
     votes = grams.join(F.broadcast(templates), "gram").groupBy(*document, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("matched"), F.min("place").alias("first"), F.max("place").alias("last"))
     by_diagonal = Window.partitionBy(*document).orderBy("diagonal")
