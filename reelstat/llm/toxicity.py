@@ -56,8 +56,11 @@ def learn_lexicon(labelled: DataFrame, size: int = 200, min_documents: int = 5)
     ``min_documents``.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    starts = [F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.left(w, F.lit(n))) for n in BEGINNINGS]
-    terms = F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) >= 3), *starts))
+
+    def starts(length: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) >= length), lambda w: F.left(w, F.lit(length)))
+
+    terms = F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) >= 3), *map(starts, BEGINNINGS)))
     rows = labelled.dropDuplicates(["text"]).select(text_key(F.col("text")).alias("document"), "toxic", F.explode_outer(terms).alias("term"))
     telling = rows.groupBy("term").agg(F.sum("toxic").alias("n"), F.count(F.lit(1)).alias("all")).where((F.col("n") >= min_documents) & (F.col("n") >= 0.95 * F.col("all")))
     having = rows.where("toxic = 1").join(telling.orderBy(F.desc("n"), "term").limit(20 * size), "term").groupBy("term").agg(F.collect_set("document").alias("documents"))
