@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.tables import ascii_lower, read_table
+from reelstat.llm.tables import ascii_lower, checkpointed, read_table
 
 #: Suffixes of two labels under which the public registers names; any other suffix is the last label.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "co.kr", "co.in", "com.br", "com.mx", "com.cn", "com.tr", "co.za")
@@ -66,7 +66,7 @@ def host_reputations(pages: DataFrame) -> DataFrame:
     ``pages`` has ``host`` and ``is_bad`` (null: not labelled). ``a / (a + b)``
     is the shrunken share. Without any labels all hosts have a share of a half.
     """
-    hosts = pages.groupBy("host").agg(F.count("is_bad").alias("n"), F.count(F.when(F.col("is_bad"), 1)).alias("bad"))
+    hosts = checkpointed(pages.groupBy("host").agg(F.count("is_bad").alias("n"), F.count(F.when(F.col("is_bad"), 1)).alias("bad")))
     labels = F.split("host", r"\.")
     size = F.when(F.substring_index("host", ".", -2).isin(*LONG_SUFFIXES), 2).otherwise(1)
     for name, count in (("suffix", size), ("domain", size + 1)):
