@@ -50,10 +50,10 @@ def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
 def learn_lexicon(labelled: DataFrame, size: int = 200, min_documents: int = 5) -> frozenset[str]:
     """Words and beginnings of words that tell toxic documents apart.
 
-    ``labelled`` is a bounded table of ``text`` and ``toxic``. Terms that
-    nearly only toxic documents have are taken one by one, each time the one in
-    most toxic documents that have no term so far, until that is in fewer than
-    ``min_documents``.
+    ``labelled`` is a bounded table of ``text`` and ``toxic``. Only terms that
+    nearly only toxic documents have are taken: those in at least 4% of the
+    toxic documents, and then one by one the term in most toxic documents that
+    have no term so far, until that is in fewer than ``min_documents``.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
 
@@ -65,7 +65,10 @@ def learn_lexicon(labelled: DataFrame, size: int = 200, min_documents: int = 5)
     telling = rows.groupBy("term").agg(F.sum("toxic").alias("n"), F.count(F.lit(1)).alias("all")).where((F.col("n") >= min_documents) & (F.col("n") >= 0.95 * F.col("all")))
     having = rows.where("toxic = 1").join(telling.orderBy(F.desc("n"), "term").limit(20 * size), "term").groupBy("term").agg(F.collect_set("document").alias("documents"))
     left = {r["term"]: set(r["documents"]) for r in having.collect()}
-    lexicon: list[str] = []
+    toxic = len(set().union(*left.values()))
+    lexicon = [t for t in sorted(left, key=lambda t: (-len(left[t]), t)) if len(left[t]) >= max(min_documents, 0.04 * toxic)][:size]
+    covered = set().union(*(left.pop(t) for t in lexicon))
+    left = {t: d - covered for t, d in left.items()}
     while left and len(lexicon) < size:
         term = min(left, key=lambda t: (-len(left[t]), -len(t), t))
         covered = left.pop(term)
