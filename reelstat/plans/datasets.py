@@ -105,7 +105,8 @@ class RatingData:
         ).select(*JOINED_COLUMNS, "split")
 
     def validation_split(self) -> DataFrame:
-        return self._split_table(
+        """The 90/10 split; the row counts of both sets are stored with it."""
+        split = self._split_table(
             "validation_split",
             self.joined,
             salt=VALIDATION_SALT,
@@ -114,6 +115,8 @@ class RatingData:
             keep_label="dev",
             holdout_label="validation",
         )
+        self.ws.table("validation_split_counts", lambda: split.groupBy("split").count())
+        return split
 
     def dev(self) -> DataFrame:
         return self.validation_split().where(F.col("split") == "dev").select(*JOINED_COLUMNS)

@@ -25,7 +25,11 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# Part of every workspace's name. Raise it when the definition of a stored table
+# changes, so that tables stored by the older definition aren't read any more.
+STORED_VERSION = 2
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -74,18 +78,21 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: Mapping[str, str]) -> list:
-    """Names, sizes and modification times of the files behind each input."""
+    """A digest of the files below each input, at any depth: their paths, sizes and modification times.
+
+    Spark lists the files and sums up the digest, so long lists never pass
+    through Python; the files themselves aren't read.
+    """
     out = []
     for name in sorted(paths):
         path = paths[name]
-        fs, jpath = _hadoop_fs(spark, path)
-        if not fs.exists(jpath):
+        if not path_exists(spark, path):
             out.append([name, path, None])
             continue
-        files = []
-        for st in fs.listStatus(jpath) if fs.getFileStatus(jpath).isDirectory() else [fs.getFileStatus(jpath)]:
-            files.append([st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())])
-        out.append([name, path, sorted(files)])
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        file = F.xxhash64("path", "length", "modificationTime")
+        row = files.agg(F.count(F.lit(1)), F.bit_xor(file), F.sum("length")).first()
+        out.append([name, path, *row])
     return out
 
 
@@ -129,6 +136,7 @@ class Workspace:
                 "inputs": input_fingerprint(spark, inputs),
                 "growing": dict(sorted((growing or {}).items())),
                 "params": dict(params or {}),
+                "version": STORED_VERSION,
             },
             sort_keys=True,
             default=str,

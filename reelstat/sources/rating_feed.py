@@ -26,9 +26,9 @@ FIELD_BLANKS = " \t"
 
 MAX_TS = 4102444799  # 2099-12-31 23:59:59 UTC
 
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-HALF_STAR_TEXT = r"^[0-9]+(\.(0+|50*))?$"
+DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+HALF_STAR_TEXT = r"^[0-9]+(\.(0+|50*))?\z"
 
 REASONS = ("blank", "fields", "id", "rating", "ts")
 

@@ -38,7 +38,8 @@ from reelstat.sources.rating_feed import (
 )
 from reelstat.sources.tables import LINES_SCHEMA, load_movies, load_ratings, table_path
 
-FILES_PER_TRIGGER = 1
+# Bounds a batch's file list, not its tasks: Spark splits a batch like any other scan.
+FILES_PER_TRIGGER = 10_000
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -57,13 +58,16 @@ def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_P
     return reader.parquet(path)
 
 
-def _workspace(spark: SparkSession, data_dir: str, feed_path: str) -> Workspace:
+def _workspace(spark: SparkSession, feed_path: str, data_dir: str | None = None) -> Workspace:
+    """Where a stream over the feed keeps its progress and tables.
+
+    Jobs that also read the rating log or the catalogue give ``data_dir`` and
+    start again when those change; the others go on wherever they stopped.
+    """
+    names = ("ratings", "movies") if data_dir else ()
     return Workspace.for_inputs(
         spark,
-        {
-            "ratings": table_path(data_dir, "ratings"),
-            "movies": table_path(data_dir, "movies"),
-        },
+        {name: table_path(data_dir, name) for name in names},
         namespace="reelstat-stream",
         growing={"rating_lines": feed_path},
     )
@@ -120,7 +124,7 @@ def stream_ingest_rating_lines(
     the same stream.
     """
     feed_path = feed_path or table_path(data_dir, "rating_lines")
-    ws = _workspace(spark, data_dir, feed_path)
+    ws = _workspace(spark, feed_path)
     base = f"{ws.root}/stream/ingest"
     parsed = parse_rating_lines(feed_stream(spark, feed_path))
     _run(
@@ -148,7 +152,7 @@ def stream_rejected_rating_lines(
     """The quarantine table written by ``stream_ingest_rating_lines``."""
     feed_path = feed_path or table_path(data_dir, "rating_lines")
     stream_ingest_rating_lines(spark, data_dir, feed_path)
-    ws = _workspace(spark, data_dir, feed_path)
+    ws = _workspace(spark, feed_path)
     return spark.read.schema("file_name string, line_no bigint, line string, reason string").parquet(
         f"{ws.root}/stream/ingest/quarantine"
     )
@@ -166,7 +170,7 @@ def stream_latest_ratings(
     table is written as a snapshot named by the last batch it contains.
     """
     feed_path = feed_path or table_path(data_dir, "rating_lines")
-    ws = _workspace(spark, data_dir, feed_path)
+    ws = _workspace(spark, feed_path, data_dir)
     prefix = "stream/latest"
     rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path)))
     _run(
@@ -238,7 +242,7 @@ def stream_ratings_per_movie_day(
     the latest batch.
     """
     feed_path = feed_path or table_path(data_dir, "rating_lines")
-    ws = _workspace(spark, data_dir, feed_path)
+    ws = _workspace(spark, feed_path)
     prefix = "stream/movie_day"
     rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path)))
     counts = (
@@ -270,7 +274,7 @@ def stream_feed_rmse_daily(
     ``day -> (n, sum of squared errors)``.
     """
     feed_path = feed_path or table_path(data_dir, "rating_lines")
-    ws = _workspace(spark, data_dir, feed_path)
+    ws = _workspace(spark, feed_path, data_dir)
     prefix = f"stream/rmse_daily_lam{lam:g}"
     model = RatingData(spark, data_dir).final_model(lam)
     rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path)))

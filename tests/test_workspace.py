@@ -53,3 +53,18 @@ def test_inputs_with_new_files_get_a_new_workspace(spark, scratch):
     grown_again = Workspace.for_inputs(spark, {}, growing={"t": str(folder / "t.parquet")})
     assert first.root != second.root
     assert grown.root == grown_again.root
+
+
+def test_a_file_added_deep_below_an_input_gives_a_new_workspace(spark, scratch):
+    path = str(scratch / "input" / "t.parquet")
+    spark.range(3).selectExpr("id", "2003 AS y", "1 AS m").write.partitionBy("y", "m").parquet(path)
+    first = Workspace.for_inputs(spark, {"t": path})
+    assert Workspace.for_inputs(spark, {"t": path}).root == first.root
+    spark.range(4).write.mode("append").parquet(f"{path}/y=2003/m=1")
+    assert Workspace.for_inputs(spark, {"t": path}).root != first.root
+
+
+def test_a_new_version_of_stored_tables_gives_a_new_workspace(spark, scratch, monkeypatch):
+    first = Workspace.for_inputs(spark, {})
+    monkeypatch.setattr("reelstat.plans.workspace.STORED_VERSION", -1)
+    assert Workspace.for_inputs(spark, {}).root != first.root
