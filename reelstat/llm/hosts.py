@@ -84,8 +84,8 @@ def judge_pages(pages: DataFrame, max_bad: float = 0.5, deviations: float = 1.64
     ``pages`` has ``page_id``, ``url`` and ``is_bad`` (null: not labelled).
     Where a rule fits, it decides. Otherwise a host is blocked if its share of
     bad pages is above ``max_bad`` at the posterior's lower bound, which lies
-    ``deviations`` standard deviations below its mean; so hosts that little is
-    known of are allowed. A null url, or one without ``://``, has an empty host
+    ``deviations`` standard deviations below its mean. Hosts without labelled
+    pages are judged by their domain, suffix or the whole web. A null url, or one without ``://``, has an empty host
     and path, and all such pages count as one host. Repeated rows stay.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "is_bad")
