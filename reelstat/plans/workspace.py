@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 # Part of every workspace's name. Raise it when the definition of a stored table
 # changes, so that tables stored by the older definition aren't read any more.
-STORED_VERSION = 2
+STORED_VERSION = 3
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -61,6 +61,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, so that it is never computed again."""
+    shared_folder(df.sparkSession)  # a local session without a folder gets one
+    return df.checkpoint()
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
