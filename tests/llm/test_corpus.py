@@ -173,3 +173,19 @@ def test_toxic_words_are_learned(spark, docs, labels):
     scored = toxicity.score_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")).join(table, "doc_id")
     assert scored.where("(score >= 0.5) <> (toxic = 1)").count() == 0
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("score = 0").count() == docs.count()
+
+
+def test_reputations_of_hosts_with_one_page_each(spark):
+    rows = spark.createDataFrame([(1, "http://a.org/", True), (2, "http://b.org/", False), (3, "http://c.com/", None)], "page_id long, url string, is_bad boolean")
+    assert hosts.judge_pages(rows).where("bad_share between 0 and 1").count() == 3
+    assert hosts.judge_pages(rows.limit(1)).count() == 1
+    assert hosts.judge_pages(rows.limit(0)).count() == 0
+
+
+def test_words_are_tokenised_as_the_tokenizers_library_does(docs):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = tokenizers.Tokenizer.from_file(path)
+    texts = [r["text"] for r in docs.collect()] + ["Don't stop!! ΑΣ. x\r\n\ty z <|endoftext|>a 日本 ..., 12.5%", "İstanbul ﬁn\x85e  "]
+    found = packing.WordTokenizer(path).encode(texts)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
