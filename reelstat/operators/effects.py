@@ -63,11 +63,6 @@ def global_mean(df: DataFrame, col: str = "rating") -> tuple[float | None, int]:
     return row["mu"], int(row["n"])
 
 
-def global_mean_table(df: DataFrame, col: str = "rating") -> DataFrame:
-    """``mu, n`` as a one-row DataFrame."""
-    return df.agg(F.avg(col).alias("mu"), F.count(F.lit(1)).alias("n"))
-
-
 def lookup(df: DataFrame, table: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     """Left-join one column of a keyed table onto ``df`` (NULL-safe where needed)."""
     k = f"_lookup_{key}"

@@ -78,20 +78,3 @@ def add_rating_year(df: DataFrame, ts_col: str = "ts") -> DataFrame:
 def with_year(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Add only ``year``, the key of the year effect."""
     return df.withColumn("year", rating_year(ts_col))
-
-
-def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def derive_column(df: DataFrame, name: str, expr: Column | object) -> DataFrame:
-    """Add or overwrite a column with an expression or a constant."""
-    value = expr if isinstance(expr, Column) else F.lit(expr)
-    return df.withColumn(name, value)
-
-
-def filter_users(df: DataFrame, users: DataFrame | Iterable[int]) -> DataFrame:
-    """Keep rows whose user is in a set (a literal list or a DataFrame)."""
-    if isinstance(users, DataFrame):
-        return df.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    return df.where(F.col("user_id").isin(list(users)))

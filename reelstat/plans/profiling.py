@@ -126,7 +126,7 @@ def presence_matrix(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE, se
 def _details(spark: SparkSession, data_dir: str, lam: float) -> DataFrame:
     rd = _rd(spark, data_dir)
     effect = rd.train_model(lam, DEFAULT_KEYS[:1]).tables["movie_id"]
-    return R.movie_effect_details(effect, P.movie_titles(rd.dev()))
+    return R.movie_effect_details(effect, rd.movies())
 
 
 def movie_effect_details(spark: SparkSession, data_dir: str) -> DataFrame:
