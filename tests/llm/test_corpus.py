@@ -97,6 +97,19 @@ def test_repeated_windows_overlap(spark):
     assert quality.judge(table, [0.0] * quality.BUCKETS).first()["n_repeat_words"] == 27
 
 
+def test_clean_documents_stay_where_labels_are_thin(spark):
+    """Labels cover one of 40 German documents and none of a source whose documents share a footer."""
+    rng = np.random.default_rng(3)
+    prose = lambda lang, mark="": " ".join(f"{lang}{i}{mark}" for i in rng.integers(0, 60, 80))
+    rows = [(i, prose("en"), "en", "a", 1) for i in range(80)] + [(i, prose("de"), "de", "a", 1 if i == 100 else None) for i in range(100, 140)]
+    rows += [(i, prose("en") + " " + " ".join(f"footer{k}" for k in range(40)), "en", "b", None) for i in range(200, 240)]
+    # Made-up junk: words with symbols behind them.
+    rows += [(i, prose("en", "###"), "en", "a", 0 if i % 2 else None) for i in range(300, 320)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int")
+    kept = quality.drop_low_quality(table.drop("quality"), table.select("doc_id", "quality"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in rows if r[0] < 300]
+
+
 def test_licence_phrases_and_statements(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "x all rights  reserved, ALL RIGHTS RESERVED", "Released under the MIT License.", None, "the license"]
     table = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], "doc_id long, text string")
