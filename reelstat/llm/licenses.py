@@ -1,10 +1,11 @@
 """Finding licence statements by diagonal voting.
 
-Every run of ``GRAM`` words of every document is joined to the places where
-licence templates have it. Matches of one statement lie on one diagonal: the
+Every run of ``GRAM`` words of every document that a licence template has is
+joined to its places there. Matches of one statement lie on one diagonal: the
 same difference between the place in the document and in the template. Words
 added or left out shift the diagonal a little, so neighbouring diagonals are
-merged before the span's coverage of the template is verified.
+merged before the span is verified: by how much of the template it covers, and
+by the document's own words in it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from reelstat.llm.tables import ascii_lower, read_table, text_key
 
 GRAM = 3
+#: The most words between two matching runs of a span: those added, and those of the template left out.
+GAP = 9
+#: Words that make another licence of a statement they are added to.
+QUALIFIERS = ("noncommercial", "commercial", "nc", "sharealike", "alike", "sa", "noderivatives", "noderivs", "derivatives", "derivative", "nd", "lesser", "library", "affero")
 #: Short phrases whose places are counted, and their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 #: Licence statements and their labels.
@@ -63,24 +68,41 @@ def licence_spans(docs: DataFrame, shift: int = 3, coverage: float = 0.8) -> Dat
 
     Diagonals of one template at most ``shift`` apart are merged. A span counts
     if its matches cover at least ``coverage`` of the template's words;
-    ``covered`` is that share. Rows that repeat a document add no spans.
+    ``covered`` is that share. The document's words in the span must then name
+    the same licence: none of ``QUALIFIERS`` that the template lacks, and all of
+    its version numbers. Rows that repeat a document add no spans.
     """
     spark = docs.sparkSession
     templates = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(TEMPLATES)], "template int, label string, statement string")
-    templates = templates.withColumn("words", words_of(F.col("statement"))).select("template", "label", F.size("words").alias("size"), F.posexplode(_grams(F.col("words"))).alias("at", "gram"))
-    grams = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words"))
-    # posexplode() would add a filter on the hashes, which Spark moves below "words" and so splits the text again for each word.
-    grams = grams.select("doc_id", "text_key", F.posexplode_outer(_grams(F.col("words"))).alias("place", "gram"))
+    templates = templates.withColumn("words", words_of(F.col("statement")))
+    known = [r["gram"] for r in templates.select(F.explode(_grams(F.col("words"))).alias("gram")).distinct().collect()]
+    places = templates.select("template", "label", F.size("words").alias("size"), F.posexplode(_grams(F.col("words"))).alias("at", "gram"))
+    grams = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words")).withColumn("grams", _grams(F.col("words")))
+    hits = F.array_compact(F.transform("grams", lambda g, i: F.when(g.isin(known), i)))
+    hits = F.transform(hits, lambda i: F.struct(i.alias("place"), F.get("grams", i).alias("gram"), F.slice("words", i + 1, GRAM + GAP).alias("near")))
+    # explode() would add a filter on the hits, which Spark moves below "words" and so splits the text again.
+    grams = grams.select("doc_id", "text_key", F.explode_outer(hits).alias("hit")).select("doc_id", "text_key", "hit.*")
     document = ["doc_id", "text_key", "template", "label", "size"]
-    votes = grams.join(F.broadcast(templates), "gram").groupBy(*document, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("matched"), F.min("place").alias("first"), F.max("place").alias("last"))
+    votes = grams.join(F.broadcast(places), "gram").groupBy(*document, (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set("at").alias("matched"), F.min("place").alias("first"), F.max("place").alias("last"), F.collect_list(F.struct("place", "near")).alias("near")
+    )
     by_diagonal = Window.partitionBy(*document).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > shift, F.lit(True))
     spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(by_diagonal)).groupBy(*document, "span").agg(
-        F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"), F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word")
+        F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"),
+        F.min("first").alias("first_word"),
+        (F.max("last") + GRAM - 1).alias("last_word"),
+        F.flatten(F.collect_list("near")).alias("near"),
     )
     matched = F.flatten(F.transform("matched", lambda at: F.sequence(at, at + GRAM - 1)))
-    covered = F.size(F.array_distinct(matched)) / F.col("size")
-    return spans.withColumn("covered", covered).where(F.col("covered") >= coverage).select("doc_id", "text_key", "label", "first_word", "last_word", "covered")
+    spans = spans.withColumn("covered", F.size(F.array_distinct(matched)) / F.col("size")).where(F.col("covered") >= coverage)
+    statements = templates.select(F.col("template").alias("of"), "words")
+    spans = spans.join(F.broadcast(statements), F.col("template") == F.col("of"))
+    inside = F.flatten(F.transform("near", lambda n: F.slice(n["near"], 1, F.col("last_word") - n["place"] + 1)))
+    other = F.arrays_overlap(F.array_except(inside, "words"), F.array(*map(F.lit, QUALIFIERS)))
+    numbers = F.filter("words", lambda w: w.rlike("^[0-9]+$"))
+    same = ~other & (F.size(F.array_except(numbers, inside)) == 0)
+    return spans.where(same).select("doc_id", "text_key", "label", "first_word", "last_word", "covered")
 
 
 def label_licences(docs: DataFrame) -> DataFrame:

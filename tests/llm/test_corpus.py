@@ -123,6 +123,14 @@ def test_licence_phrases_and_statements(spark):
     ]
 
 
+def test_added_words_and_other_versions_make_another_licence(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} International License, no fee"
+    other = ["-NonCommercial 4.0", "-ShareAlike 4.0", "-NoDerivatives 4.0", "-NonCommercial-NoDerivatives 4.0", "-NonCommercial-ShareAlike 4.0", " 3.0"]
+    texts = [cc.format(x) for x in other] + ["This work is licensed under the GNU General Public License, version 2.", cc.format(" 4.0"), cc.format(" (BY) 4.0")]
+    spans = licenses.licence_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["label"]) for r in spans.collect()) == [(7, "cc-by-4.0"), (8, "cc-by-4.0")]
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
