@@ -56,8 +56,9 @@ def _shrunk(members: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     )
     # Var(share of n pages) = p(1-p)(1 + (n-1)r)/n with strength 1/r - 1.
     # Members with one page each tell nothing of it: "most" equals "chance", and the strength is 1.
-    alike = F.least(F.greatest((F.col("seen") - F.col("chance")) / F.nullif(F.col("most") - F.col("chance"), F.lit(0.0)), F.lit(0.001)), F.lit(0.5))
-    strength = spread.select(F.coalesce(1 / alike - 1, F.lit(1.0)).alias("strength")).first()["strength"]
+    beyond = F.col("most") - F.col("chance")
+    alike = F.least(F.greatest((F.col("seen") - F.col("chance")) / beyond, F.lit(0.001)), F.lit(0.5))
+    strength = spread.select(F.when(beyond > 1e-9, 1 / alike - 1).otherwise(1.0).alias("strength")).first()["strength"]
     return joined.withColumn("a", F.col("bad") + strength * share).withColumn("b", n - F.col("bad") + strength * (1 - share)).drop("prior")
 
 

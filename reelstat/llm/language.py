@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.llm.quality import lowest_good_score
 from reelstat.llm.tables import read_table
 
 UNKNOWN = "und"
@@ -57,18 +58,22 @@ class Profiles:
             codes = np.array(ranked[language], dtype=np.int64)
             self.ranks[np.searchsorted(self.codes, codes), column] = np.arange(len(codes))
 
-    def closest(self, text: str | None) -> tuple[str, float]:
-        """The language with the least out-of-place distance and 1 - distance / the largest possible distance."""
+    def likeness(self, text: str | None) -> np.ndarray:
+        """For each language, 1 - out-of-place distance / the largest possible distance; empty for a text without letters."""
         codes, counts = frequent_ngrams(text or "")
         if not len(codes) or not self.languages:
-            return UNKNOWN, 0.0
+            return np.empty(0)
         own = _ranked(codes, counts, self.size)
         at = np.minimum(np.searchsorted(self.codes, own), len(self.codes) - 1)
         at[self.codes[at] != own] = len(self.codes)
         ranks = self.ranks[at]
         away = np.where(ranks == self.size, self.size, np.abs(ranks - np.arange(len(own))[:, None])).sum(axis=0)
-        best = int(away.argmin())
-        return self.languages[best], 1 - float(away[best]) / (self.size * len(own))
+        return 1 - away / (self.size * len(own))
+
+    def closest(self, text: str | None) -> tuple[str, float]:
+        """The most alike language and its likeness."""
+        found = self.likeness(text)
+        return (self.languages[int(found.argmax())], float(found.max())) if len(found) else (UNKNOWN, 0.0)
 
 
 def learning_rows(doc_id: Column) -> Column:
@@ -120,14 +125,39 @@ def language(text: Column, profiles: Profiles) -> Column:
     return identify(text)
 
 
-def drop_unknown_languages(docs: DataFrame, min_score: float = 0.05) -> DataFrame:
-    """``docs`` without those whose text resembles none of the languages in ``lang``.
+def lowest_known_score(docs: DataFrame, profiles: Profiles, sample: int = 4000) -> float:
+    """The limit between scores of texts in a known language and of texts in others.
+
+    About ``sample`` documents at most that profiles weren't learned from show
+    both: how alike each is to its own language, and how alike to the nearest
+    other one, as a text in a language without a profile would be. Minus
+    infinity if no other language is known.
+    """
+    rows = docs.where(~learning_rows(F.col("doc_id")) & F.col("lang").isin(profiles.languages) & F.col("text").isNotNull())
+    share = min(1.0, sample / max(1, rows.count()))
+
+    @F.arrow_udf("own double, other double")
+    def compare(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        found = []
+        for text, lang in zip(texts.to_pylist(), langs.to_pylist(), strict=True):
+            scores = dict(zip(profiles.languages, profiles.likeness(text).tolist(), strict=False))
+            found.append((scores.pop(lang, None), max(scores.values(), default=None)))
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in zip(*found, strict=True)] if found else [pa.array([], pa.float64())] * 2, ["own", "other"])
+
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    scores = drawn.select(compare("text", "lang").alias("x")).where("x.own is not null and x.other is not null").select("x.*").collect()
+    return lowest_good_score([r["own"] for r in scores], [r["other"] for r in scores])
+
+
+def drop_unknown_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without those whose text is in none of the languages in ``lang``.
 
-    These are texts that are null or have no letter, and those with a score
-    below ``min_score``. All columns and repeated rows stay.
+    These are texts that are null or have no letter, and those less alike to
+    every language than ``lowest_known_score``. All columns and repeated rows stay.
     """
-    found = language(F.col("text"), learn_profiles(docs))
-    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= min_score))
+    profiles = learn_profiles(docs)
+    found = language(F.col("text"), profiles)
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= lowest_known_score(docs, profiles)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,9 @@ def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
 def learn_lexicon(labelled: DataFrame, size: int = 200, min_documents: int = 5) -> frozenset[str]:
     """Words and beginnings of words that tell toxic documents apart.
 
-    ``labelled`` is a bounded table of ``text`` and ``toxic``. Only terms that
-    nearly only toxic documents have are taken: those in at least 4% of the
+    ``labelled`` is a bounded table of ``text``, ``toxic`` and ``weight`` (how many
+    documents the row stands for). Only terms that nearly only toxic documents
+    have are taken: those in at least 4% of the
     toxic documents, and then one by one the term in most toxic documents that
     have no term so far, until that is in fewer than ``min_documents``.
     """
@@ -61,8 +62,9 @@ def learn_lexicon(labelled: DataFrame, size: int = 200, min_documents: int = 5)
         return F.transform(F.filter(words, lambda w: F.length(w) >= length), lambda w: F.left(w, F.lit(length)))
 
     terms = F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) >= 3), *map(starts, BEGINNINGS)))
-    rows = labelled.dropDuplicates(["text"]).select(text_key(F.col("text")).alias("document"), "toxic", F.explode_outer(terms).alias("term"))
-    telling = rows.groupBy("term").agg(F.sum("toxic").alias("n"), F.count(F.lit(1)).alias("all")).where((F.col("n") >= min_documents) & (F.col("n") >= 0.95 * F.col("all")))
+    rows = labelled.dropDuplicates(["text"]).select(text_key(F.col("text")).alias("document"), "toxic", "weight", F.explode_outer(terms).alias("term"))
+    toxic = F.sum(F.col("toxic") * F.col("weight"))
+    telling = rows.groupBy("term").agg(F.sum("toxic").alias("n"), (toxic / F.sum("weight")).alias("share")).where((F.col("n") >= min_documents) & (F.col("share") >= 0.95))
     having = rows.where("toxic = 1").join(telling.orderBy(F.desc("n"), "term").limit(20 * size), "term").groupBy("term").agg(F.collect_set("document").alias("documents"))
     left = {r["term"]: set(r["documents"]) for r in having.collect()}
     toxic = len(set().union(*left.values()))
@@ -84,31 +86,43 @@ def learning_rows(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % FOLDS != 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, trees: int = 12) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """``doc_id, text, toxic, weight``: about ``sample`` labelled documents of each kind at most, for learning."""
+    known = labels.where(learning_rows(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    clean, toxic = (min(1.0, sample / sizes.get(kind, 1)) for kind in (0, 1))
+    share = F.when(F.col("toxic") == 1, toxic).otherwise(clean)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).withColumn("weight", 1 / share)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id").coalesce(8)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, trees: int = 12) -> DataFrame:
     """The probability that each document is toxic: ``doc_id, score``, a row per row of ``docs``.
 
-    Learns from about ``sample`` documents at most that ``labels`` marks with
-    ``toxic`` 0 or 1, drawn by a hash of ``doc_id`` from ``learning_rows``. A
-    null text is an empty one. Without both kinds of labels, every score is the
-    share of toxic labels, or 0 without any.
+    Learns from about ``sample`` toxic and as many clean documents at most, as
+    ``labels`` marks them with ``toxic`` 1 or 0, drawn by a hash of ``doc_id``
+    from ``learning_rows`` and weighted back to their true shares. A quarter of
+    them calibrates the trees. If both kinds aren't in either part, all of them
+    serve for both. If only one kind is labelled, every score is 1 or 0 like
+    its label, and 0 without labels. A null text is an empty one.
     """
-    known = labels.where(learning_rows(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, sample / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    labelled = checkpointed(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id").coalesce(8))
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
-        return docs.select("doc_id", F.lit(1.0 if 1 in counts else 0.0).alias("score"))
+    labelled = checkpointed(_examples(docs, labels, sample))
+    calibrates = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(1)), F.lit(4)) == 0
+    parts = {(r["toxic"], r["part"]) for r in labelled.select("toxic", calibrates.alias("part")).distinct().collect()}
+    kinds = {toxic for toxic, _ in parts}
+    if len(kinds) < 2:
+        return docs.select("doc_id", F.lit(1.0 if 1 in kinds else 0.0).alias("score"))
     lexicon = learn_lexicon(labelled)
 
     @F.arrow_udf("array<double>")
     def vector(texts: pa.Array) -> pa.Array:
         return pa.array([features(t, lexicon) for t in texts.to_pylist()], pa.list_(pa.float64()))
 
-    rows = checkpointed(labelled.select(F.col("toxic").cast("double").alias("label"), array_to_vector(vector("text")).alias("features"), (F.pmod(F.xxhash64(F.col("doc_id"), F.lit(1)), F.lit(4)) == 0).alias("calibrates")).coalesce(2))
-    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1).fit(rows.where("not calibrates"))
+    rows = checkpointed(labelled.select(F.col("toxic").cast("double").alias("label"), "weight", array_to_vector(vector("text")).alias("features"), calibrates.alias("calibrates")).coalesce(2))
+    fitted, calibrating = (rows.where("not calibrates"), rows.where("calibrates")) if len(parts) == 4 else (rows, rows)
+    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1, weightCol="weight").fit(fitted)
     raw = vector_to_array("probability")[1].alias("raw")
-    calibration = IsotonicRegression(featuresCol="raw").fit(model.transform(rows.where("calibrates")).select("label", raw))
+    calibration = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(model.transform(calibrating).select("label", "weight", raw))
     scored = model.transform(docs.select("doc_id", array_to_vector(vector("text")).alias("features"))).select("doc_id", raw)
     return calibration.transform(scored).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
 

@@ -30,6 +30,8 @@ RECORDS = "page_id long, url string, record_type string, refers_to long, payload
 #: Of the Zstandard seekable format: the skippable frame that holds the seek table, and the table's last bytes.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: What stays as it is in an address. "%" does, since addresses come with escapes of their own.
+URI_CHARACTERS = "".join(map(chr, range(0x21, 0x7F)))
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -44,7 +46,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": date,
-        "WARC-Target-URI": None if url is None else quote(url, safe="".join(map(chr, range(0x21, 0x7F))).replace("%", "")),
+        "WARC-Target-URI": None if url is None else quote(url, safe=URI_CHARACTERS),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "X-Payload-Length": len(payload),
         "WARC-Profile": None if refers_to is None else PROFILE,

@@ -77,6 +77,23 @@ def test_language_of_odd_and_held_out_texts(spark):
     assert language.drop_unknown_languages(table.limit(0)).count() == 0
 
 
+def test_texts_in_languages_without_a_profile_go(spark):
+    words = {
+        "en": "the house and garden with old tree where children play after school while their mother reads that book".split(),
+        "de": "das haus und der garten mit einem alten baum wo kinder nach schule spielen während ihre mutter liest".split(),
+        "fr": "la maison et le jardin avec un vieil arbre où les enfants jouent après école pendant que leur mère lit".split(),
+    }
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join(rng.choice(words[lang], 60)), lang) for i, lang in enumerate(list(words) * 60)]
+    other = [
+        "W sobotę rano poszliśmy na targ, żeby kupić świeże warzywa i chleb, a potem wróciliśmy do domu przez park",
+        "Lauantaiaamuna menimme torille ostamaan tuoreita vihanneksia ja leipää, ja sitten palasimme kotiin puiston läpi",
+        "xkqz bvrt plmn wrtz ghjk fdsp qwrt zxcv bnmk lkjh gfds",
+    ]
+    table = spark.createDataFrame(rows + [(1000 + i, t, None) for i, t in enumerate(other)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in language.drop_unknown_languages(table).collect()) == list(range(len(rows)))
+
+
 def test_quality_counts_match_plain_counts(docs, labels):
     judged = quality.judge(docs.select(F.struct("*").alias("doc")), quality.log_ratios(docs, labels))
     for r in judged.collect():
@@ -166,6 +183,11 @@ def test_archives_give_back_their_records(spark, scratch):
     assert found == [(1, "response", None, 3000), (2, "response", None, 0), (3, "revisit", 1, 3000), (3, "revisit", 1, 3000), (4, "revisit", 2, 0)]
 
 
+def test_addresses_keep_their_escapes():
+    record = warc.warc_record(1, "http://a/x%20y z/é", b"", None, "2020-01-01T00:00:00Z")
+    assert b"WARC-Target-URI: http://a/x%20y%20z/%C3%A9\r\n" in record
+
+
 def test_page_rules_and_reputations(spark):
     urls = ["http://A.net/x", "http://a.example.net/en/1", "http://badexample.com/de/", "http://example.com/de/?q", None, "mailto:x", "http://b.org/fr/"]
     rows = [(i, u, None) for i, u in enumerate(urls)] + [(100 + i, "http://bad.test/", True) for i in range(50)]
@@ -196,9 +218,22 @@ def test_toxic_words_are_learned(spark, docs, labels):
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("score = 0").count() == docs.count()
 
 
+@pytest.mark.parametrize("calibrates", [[0, 0], [1, 1], [0, 1], [1, 0]])
+def test_two_labelled_documents_are_enough_for_scores(spark, docs, calibrates):
+    """Labels of one toxic and one clean document, in either part of the examples."""
+    ids = spark.range(100, 400).select(F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0).cast("int").alias("part"))
+    ids = ids.where(toxicity.learning_rows(F.col("doc_id"))).collect()
+    chosen = [[r["doc_id"] for r in ids if r["part"] == part][toxic] for toxic, part in enumerate(calibrates)]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame([(i, f"text {i}") for i in chosen], "doc_id long, text string"))
+    scores = toxicity.score_toxicity(rows, spark.createDataFrame([(i, toxic) for toxic, i in enumerate(chosen)], "doc_id long, toxic int"))
+    assert scores.where("score between 0 and 1").count() == rows.count()
+
+
 def test_reputations_of_hosts_with_one_page_each(spark):
     rows = spark.createDataFrame([(1, "http://a.org/", True), (2, "http://b.org/", False), (3, "http://c.com/", None)], "page_id long, url string, is_bad boolean")
-    assert hosts.judge_pages(rows).where("bad_share between 0 and 1").count() == 3
+    found = {r["page_id"]: r["bad_share"] for r in hosts.judge_pages(rows).collect()}
+    # The host's page counts as much as its domain's share, and so on for the domain and the suffix.
+    assert found[2] < 0.2 < 0.8 < found[1] < 1 and found[3] == pytest.approx(0.5)
     assert hosts.judge_pages(rows.limit(1)).count() == 1
     assert hosts.judge_pages(rows.limit(0)).count() == 0
 
