@@ -19,6 +19,8 @@ from reelstat.llm.tables import read_table
 
 UNKNOWN = "und"
 FOLDS = 3
+#: Losing a text in a known language is as bad as keeping this many in other languages.
+KNOWN_WEIGHT = 100
 
 
 @cache
@@ -146,7 +148,7 @@ def lowest_known_score(docs: DataFrame, profiles: Profiles, sample: int = 4000)
 
     drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     scores = drawn.select(compare("text", "lang").alias("x")).where("x.own is not null and x.other is not null").select("x.*").collect()
-    return lowest_good_score([r["own"] for r in scores], [r["other"] for r in scores])
+    return lowest_good_score([r["own"] for r in scores], [r["other"] for r in scores], KNOWN_WEIGHT)
 
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
