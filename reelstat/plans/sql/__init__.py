@@ -13,7 +13,8 @@ its top pull in shared common table expressions:
   0, 0.25, ..., 10 at once (a ``lam`` column on every table);
 * ``feed`` - parsed rating feed lines (``feed_parsed``, ``feed_valid``,
   ``feed_joined``); ``devfeed`` - development rows plus the feed;
-* ``movie_lines`` - parsed catalogue lines (``ml_parsed``).
+* ``movie_lines`` - parsed catalogue lines (``ml_parsed``);
+* ``current`` - the tables merged with both feeds (``catalogue``, ``current_joined``).
 
 The SQL is written for clarity, not speed: it is the plain definition that
 the Spark jobs are tested against.
@@ -47,7 +48,7 @@ def _fragment(kind: str, args: list[str]) -> str:
     if kind == "grid":
         src, prefix = args
         return _strip_with(_read("_grid.sql")).format(src=src, p=prefix)
-    if kind in ("feed", "devfeed", "movie_lines"):
+    if kind in ("feed", "devfeed", "movie_lines", "current"):
         return _strip_with(_read(f"_{kind}.sql"))
     raise ValueError(f"unknown SQL fragment {kind!r}")
 

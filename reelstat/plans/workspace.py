@@ -159,6 +159,13 @@ class Workspace:
         parents = sorted(str(st.getPath().getParent().toString()) for st in found)
         return parents[0]
 
+    def numbered(self, prefix: str) -> dict[int, str]:
+        """Folders of the committed tables ``<prefix>-<number>``, by number."""
+        fs, jpath = _hadoop_fs(self.spark, f"{self.root}/{prefix}-*/*/_SUCCESS")
+        attempts = sorted(str(found.getPath().getParent()) for found in fs.globStatus(jpath) or [])
+        # Of several attempts the first counts, as for any table.
+        return {int(path.rsplit("/", 2)[1].rsplit("-", 1)[1]): path for path in reversed(attempts)}
+
     def has(self, name: str) -> bool:
         return name in self._cache or self.committed_path(name) is not None
 

@@ -20,7 +20,7 @@ own day however late it arrives (the state holds one entry per key).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from reelstat.operators.effects import predict
 from reelstat.operators.merge import latest_ratings as merge_latest
 from reelstat.operators.prepare import enrich_ratings, with_year
 from reelstat.plans.datasets import FINAL_LAMBDA, RatingData
+from reelstat.plans.store import RatingStore
 from reelstat.plans.workspace import Workspace, is_directory
 from reelstat.sources.rating_feed import (
     parse_rating_lines,
@@ -58,13 +59,12 @@ def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_P
     return reader.parquet(path)
 
 
-def _workspace(spark: SparkSession, feed_path: str, data_dir: str | None = None) -> Workspace:
+def _workspace(spark: SparkSession, feed_path: str, data_dir: str = "", names: Sequence[str] = ()) -> Workspace:
     """Where a stream over the feed keeps its progress and tables.
 
-    Jobs that also read the rating log or the catalogue give ``data_dir`` and
-    start again when those change; the others go on wherever they stopped.
+    ``names`` are the other tables that the job reads; it starts again when
+    one of them changes, and otherwise goes on wherever it stopped.
     """
-    names = ("ratings", "movies") if data_dir else ()
     return Workspace.for_inputs(
         spark,
         {name: table_path(data_dir, name) for name in names},
@@ -80,25 +80,9 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def _committed_ids(ws: Workspace, prefix: str, kind: str) -> dict[int, str]:
-    """Committed ``prefix/<kind>-<id>`` tables by id (first committed attempt)."""
-    spark = ws.spark
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(f"{ws.root}/{prefix}/{kind}-*/*/_SUCCESS")
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(jpath) or []
-    by_id: dict[int, str] = {}
-    for st in found:
-        attempt = st.getPath().getParent()
-        n = int(attempt.getParent().getName().split("-", 1)[1])
-        by_id.setdefault(n, str(attempt.toString()))
-        by_id[n] = min(by_id[n], str(attempt.toString()))
-    return by_id
-
-
 def _batch_tables(ws: Workspace, prefix: str, after: int = -1) -> DataFrame | None:
     """Union of the committed ``prefix/batch-*`` tables after batch ``after``."""
-    by_batch = _committed_ids(ws, prefix, "batch")
+    by_batch = ws.numbered(f"{prefix}/batch")
     paths = [by_batch[b] for b in sorted(by_batch) if b > after]
     if not paths:
         return None
@@ -164,37 +148,26 @@ def stream_latest_ratings(
     """The rating log with the streamed feed upserted, one row per user and movie.
 
     Each micro-batch is reduced to its winning row per pair and written as a
-    batch table; the current table is the rating log merged with all batch
-    tables by the same latest-wins rule, so replays and restarts change
-    nothing and a late line never replaces a newer stored row. The merged
-    table is written as a snapshot named by the last batch it contains.
+    batch table. Batches that arrived since the last run are merged into the
+    stored ratings, of which only the buckets that change are rewritten. The
+    latest row wins, so replays and restarts change nothing and a late line
+    never replaces a newer one.
     """
     feed_path = feed_path or table_path(data_dir, "rating_lines")
-    ws = _workspace(spark, feed_path, data_dir)
+    ws = _workspace(spark, feed_path, data_dir, ["ratings"])
     prefix = "stream/latest"
     rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path)))
     _run(
         rows.writeStream.foreachBatch(_foreach_batch_tables(ws, prefix, merge_latest))
         .option("checkpointLocation", f"{ws.root}/{prefix}/_checkpoint")
     )
-    base = load_ratings(spark, data_dir)
-    batches = _committed_ids(ws, prefix, "batch")
-    if not batches:
-        return merge_latest(base)
-    last = max(batches)
-    # Latest-wins is a maximum, so the newest earlier snapshot merged with the
-    # batches after it equals the log merged with every batch: each run reads
-    # only what arrived since the last snapshot.
-    earlier = {n: p for n, p in _committed_ids(ws, prefix, "snapshot").items() if n < last}
-
-    def build() -> DataFrame:
-        if not earlier:
-            return merge_latest(base, _batch_tables(ws, prefix))
-        prev = max(earlier)
-        snapshot = spark.read.parquet(earlier[prev])
-        return merge_latest(snapshot, _batch_tables(ws, prefix, after=prev))
-
-    return ws.table(f"{prefix}/snapshot-{last:012d}", build)
+    store = RatingStore(ws, f"{prefix}/store")
+    store.create(load_ratings(spark, data_dir))
+    merged = store.version().feed
+    newer = _batch_tables(ws, prefix, after=int(merged) if merged else -1)
+    if newer is not None:
+        store.merge(str(max(ws.numbered(f"{prefix}/batch"))), newer)
+    return store.read()
 
 
 def _latest_state(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -213,11 +186,11 @@ def _folded_state(ws: Workspace, prefix: str, keys: list[str], values: list[str]
     table folded with the batches after it equals a fold of every batch: each
     run reads only what arrived since the last state table.
     """
-    batches = _committed_ids(ws, prefix, "batch")
+    batches = ws.numbered(f"{prefix}/batch")
     if not batches:
         return None
     last = max(batches)
-    earlier = {n: p for n, p in _committed_ids(ws, prefix, "state").items() if n < last}
+    earlier = {n: p for n, p in ws.numbered(f"{prefix}/state").items() if n < last}
 
     def build() -> DataFrame:
         if not earlier:
@@ -274,7 +247,7 @@ def stream_feed_rmse_daily(
     ``day -> (n, sum of squared errors)``.
     """
     feed_path = feed_path or table_path(data_dir, "rating_lines")
-    ws = _workspace(spark, feed_path, data_dir)
+    ws = _workspace(spark, feed_path, data_dir, ["ratings", "movies"])
     prefix = f"stream/rmse_daily_lam{lam:g}"
     model = RatingData(spark, data_dir).final_model(lam)
     rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path)))

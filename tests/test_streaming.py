@@ -80,6 +80,21 @@ def test_stream_latest_builds_each_snapshot_from_the_last(spark, sf0001, scratch
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_stream_latest_goes_on_after_the_catalogue_changes(spark, sf0001, scratch, feed_folder):
+    """The catalogue isn't read, so a new file there must not start the feed again."""
+    folder, _ = feed_folder
+    data_dir = scratch / "data"
+    for name in ("ratings", "movies"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").coalesce(1).write.parquet(str(data_dir / f"{name}.parquet"))
+    landing = _feed(scratch, folder, [0])
+    workspace = lambda: S._workspace(spark, landing, str(data_dir), ["ratings"])
+    S.stream_latest_ratings(spark, str(data_dir), landing)
+    before = workspace()
+    spark.createDataFrame([(10**9, "New", None)], "movie_id long, title string, genres string").write.mode("append").parquet(str(data_dir / "movies.parquet"))
+    S.stream_latest_ratings(spark, str(data_dir), _feed(scratch, folder, [1]))
+    assert workspace().root == before.root and sorted(before.numbered("stream/latest/batch")) == [0, 1]
+
+
 def test_stream_movie_day_counts_equal_batch(spark, sf0001, scratch, feed_folder):
     folder, lines = feed_folder
     landing = _feed(scratch, folder, [0])
