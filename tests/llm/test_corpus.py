@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,6 +109,20 @@ def test_quality_counts_match_plain_counts(docs, labels):
     assert quality.drop_low_quality(docs, labels).columns == docs.columns
 
 
+def test_ratios_compare_counts_of_word_ngrams(spark):
+    """Against plain counts; buckets are told apart by n-grams that no others share."""
+    rows = [(1, "a a b", 1), (2, "a c", 0), (3, "b b b", 1), (4, None, 1), (5, "c", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    grams = {i: [(w,) for w in words] + list(zip(words, words[1:])) for i, t, _ in rows for words in [(t or "").split()]}
+    trusted = Counter(g for i in (1, 3) for g in grams[i])
+    # All documents count by the labelled share of four in five, scaled to the trusted total.
+    everything = Counter(g for found in grams.values() for g in found)
+    scale = trusted.total() / everything.total()
+    found = quality.log_ratios(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    expected = [np.log((trusted[g] + quality.PRIOR) / (n * scale + quality.PRIOR)) for g, n in everything.items()]
+    assert sorted(x for x in found if x) == pytest.approx(sorted(expected))
+
+
 def test_repeated_windows_overlap(spark):
     text = " ".join("a b c d e f g h i".split() * 3 + ["end"])
     table = spark.createDataFrame([(1, text)], "doc_id long, text string").select(F.struct("*").alias("doc"))
