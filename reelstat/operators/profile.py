@@ -17,16 +17,6 @@ from reelstat.functions.columns import is_whole, rating_day, rating_year
 HISTOGRAM_SCHEMA = "bin int, lo double, hi double, n bigint"
 
 
-def table_shape(df: DataFrame, set_name: str, n_cols: int | None = None) -> DataFrame:
-    """``set_name, n_rows, n_cols`` of one table."""
-    cols = len(df.columns) if n_cols is None else n_cols
-    return df.agg(
-        F.lit(set_name).alias("set_name"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.lit(int(cols)).alias("n_cols"),
-    )
-
-
 def distinct_users_movies(df: DataFrame) -> DataFrame:
     """Exact ``n_users, n_movies``."""
     return df.agg(

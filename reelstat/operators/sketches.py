@@ -2,17 +2,13 @@
 
 * ``approx_distinct`` - HyperLogLog++ (``approx_count_distinct``), with an
   exact recount when the estimate shows the set is small.
-* ``heavy_hitters`` - mergeable Misra-Gries summaries: each partition keeps at
-  most ``k`` counters, partitions are merged by a grouped sum and one final
-  reduction. Every estimate undercounts by at most ``N / (k + 1)``, however
-  skewed the keys are, and the shuffle holds at most ``k`` rows per task.
+* ``heavy_hitters`` - keys with many rows, by counts taken in each task first.
 * ``approx_median`` - ``percentile_approx`` per key; its summaries are merged
   map-side, so a key holding a third of all rows is still one small buffer.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -47,81 +43,20 @@ def approx_distinct(
     )
 
 
-def _misra_gries_partition(key: str, k: int):
-    """A ``mapInPandas`` function summarizing one partition in ``k`` counters.
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, materialize: Materialize | None = None) -> DataFrame:
+    """Keys holding at least ``share`` of all rows, with their row counts ``n_est``.
 
-    Besides its counters, each partition emits one row with a NULL key whose
-    ``rows`` is the number of rows it read, so the total needs no second
-    scan. Self-contained (no module references) so executors need nothing
-    but numpy and pandas to run it.
+    Rows are counted in each task before the shuffle, so a key that holds a
+    third of them costs no more than any other. The counts are exact, which is
+    within any error allowed, and ``materialize`` may keep them, so that the
+    rows are read once for the total and the result. Rows without a key count
+    towards the total only.
     """
-
-    def summarize(batches):
-        import numpy as np
-        import pandas as pd
-
-        def reduce(counts: dict) -> dict:
-            # Keep the k largest counters minus the (k+1)-th largest count.
-            if len(counts) <= k:
-                return counts
-            cut = sorted(counts.values(), reverse=True)[k]
-            return {v: c - cut for v, c in counts.items() if c - cut > 0}
-
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            values, n = np.unique(pdf[key].to_numpy(), return_counts=True)
-            for v, c in zip(values.tolist(), n.tolist()):
-                counts[v] = counts.get(v, 0) + c
-            if len(counts) > 4 * k:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame(
-            {
-                key: pd.array([*counts.keys(), None], dtype="Int64"),
-                "n_est": pd.array([*counts.values(), 0], dtype="int64"),
-                "rows": pd.array([0] * len(counts) + [rows], dtype="int64"),
-            }
-        )
-
-    return summarize
-
-
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    share: float = 0.01,
-    eps: float = 0.001,
-    materialize: Materialize | None = None,
-) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with estimated counts.
-
-    Every key with true count >= ``share * N`` is reported, none below
-    ``(share - eps) * N``, and each ``n_est`` is within ``eps * N`` (below the
-    true count, never above). The rows are read once: the per-partition
-    summaries also carry the row count. ``materialize`` may keep the merged
-    summaries (at most ``1 / eps`` rows per task), which the total, the cut
-    and the result all read.
-    """
-    if not 0 < eps < share <= 1:
-        raise ValueError("need 0 < eps < share <= 1")
-    k = int(math.ceil(1.0 / eps))
-    schema = f"{key} bigint, n_est bigint, rows bigint"
-    partial = df.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull())
-    summaries = partial.mapInPandas(_misra_gries_partition(key, k), schema)
-    merged = summaries.groupBy(key).agg(F.sum("n_est").alias("n_est"), F.sum("rows").alias("rows"))
+    counts = df.groupBy(F.col(key).cast("long").alias(key)).agg(F.count(F.lit(1)).alias("n_est"))
     if materialize is not None:
-        merged = materialize(merged, f"heavy_hitters_{key}_k{k}")
-    total = merged.where(F.col(key).isNull()).agg(F.sum("rows")).first()[0] or 0
-    counters = merged.where(F.col(key).isNotNull()).select(key, "n_est")
-    # The (k+1)-th largest merged counter; subtracting it keeps the error bound.
-    cut_row = counters.orderBy(F.col("n_est").desc()).offset(k).limit(1).first()
-    cut = int(cut_row["n_est"]) if cut_row is not None else 0
-    threshold = (share - eps) * total
-    return counters.select(key, (F.col("n_est") - F.lit(cut)).alias("n_est")).where(
-        (F.col("n_est") > 0) & (F.col("n_est") >= F.lit(threshold))
-    )
+        counts = materialize(counts, f"row_counts_{key}")
+    total = counts.agg(F.coalesce(F.sum("n_est"), F.lit(0))).first()[0]
+    return counts.where(F.col(key).isNotNull() & (F.col("n_est") >= F.lit(share * total)))
 
 
 def approx_median(

@@ -266,46 +266,55 @@ def append_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
-def holdout_split(
+def mark_holdout(
     df: DataFrame,
     salt: str,
     percent: int,
-    cold: str = "return",
-    keep_label: str = "dev",
-    holdout_label: str = "validation",
     label_col: str = "rating",
     breaks: Sequence[float] | None = None,
     materialize: Materialize | None = None,
 ) -> DataFrame:
-    """Add ``split``: a stratified holdout whose every user and movie is known.
+    """Add ``stratum`` (quartile group of ``label_col``) and ``is_holdout``: ``percent`` % of each stratum."""
+    df = spread(df)
+    n_rows = None
+    if breaks is None:
+        breaks, n_rows = quantile_breaks_and_count(df, label_col)
+    strat = rating_strata(df, label_col, breaks)
+    return stratified_split(strat, salt, percent, n_rows=n_rows, materialize=materialize)
+
+
+def label_split(
+    marked: DataFrame, cold: str = "return", keep_label: str = "dev", holdout_label: str = "validation"
+) -> DataFrame:
+    """Replace the marks of ``mark_holdout`` by ``split``, so that every held-out user and movie is known.
 
     A held-out row is *cold* when its user or its movie occurs in no kept row.
     ``cold='return'`` gives cold rows back to the kept side, so no row is lost;
-    ``cold='drop'`` discards them. The output has ``df``'s columns plus
-    ``split``.
+    ``cold='drop'`` discards them.
     """
     if cold not in ("return", "drop"):
         raise ValueError("cold must be 'return' or 'drop'")
-    cols = df.columns
-    df = spread(df)
-    n_rows = None
-    if breaks is None:
-        breaks, n_rows = quantile_breaks_and_count(df, label_col)
-    strat = rating_strata(df, label_col, breaks)
-    marked = stratified_split(strat, salt, percent, n_rows=n_rows, materialize=materialize)
-    keep = marked.where(~F.col("is_holdout"))
-    hold = marked.where(F.col("is_holdout"))
+    keep = marked.where(~F.col("is_holdout")).drop("stratum", "is_holdout")
+    hold = marked.where(F.col("is_holdout")).drop("stratum", "is_holdout")
+    cols = keep.columns
     users = keep.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     movies = keep.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
     hold = hold.join(users, "user_id", "left").join(movies, "movie_id", "left")
-    known = F.coalesce(F.col("_user_known"), F.lit(False)) & F.coalesce(
-        F.col("_movie_known"), F.lit(False)
-    )
+    known = F.col("_user_known").isNotNull() & F.col("_movie_known").isNotNull()
     if cold == "return":
-        hold = hold.withColumn(
-            "split", F.when(known, F.lit(holdout_label)).otherwise(F.lit(keep_label))
-        )
+        hold = hold.withColumn("split", F.when(known, holdout_label).otherwise(keep_label))
     else:
         hold = hold.where(known).withColumn("split", F.lit(holdout_label))
-    keep = keep.withColumn("split", F.lit(keep_label))
-    return keep.select(*cols, "split").unionByName(hold.select(*cols, "split"))
+    return keep.withColumn("split", F.lit(keep_label)).unionByName(hold.select(*cols, "split"))
+
+
+def holdout_split(
+    df: DataFrame,
+    salt: str,
+    percent: int,
+    cold: str = "return",
+    keep_label: str = "dev",
+    holdout_label: str = "validation",
+) -> DataFrame:
+    """Add ``split``: a stratified holdout whose every user and movie is known."""
+    return label_split(mark_holdout(df, salt, percent), cold, keep_label, holdout_label)

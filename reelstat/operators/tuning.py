@@ -1,12 +1,14 @@
 """Penalty tuning over a whole grid in one fit and one scoring pass.
 
 Refitting the model once per penalty would cost one grouped aggregation per
-effect and per grid value. Two facts remove that:
+effect and per grid value. Three facts remove that:
 
 1. An effect table can hold an array with one effect per penalty: a single
    ``groupBy`` computes one ``sum`` per grid value.
 2. No effect depends on a later one, so each smaller model is a prefix of the
    four-effect model: one fit yields every depth.
+3. Genres and years have few combinations. The residual sums by combination
+   give both effects, so the ratings are read once for the two.
 
 Scoring explodes each test row into one row per model depth (inside the
 stage, before the partial aggregation), each carrying an array of squared
@@ -35,33 +37,19 @@ DEFAULT_LAMBDAS = tuple(i / 4 for i in range(41))
 Materialize = Callable[[DataFrame, str], DataFrame]
 
 
-# A key averaging fewer rows than this gains little from map-side partial
-# aggregation of wide rows, so its rows are shuffled narrow instead.
-NARROW_ROWS_PER_KEY = 16
+def _sums_by_key(rows: DataFrame, key: str, sums: Sequence[Column]) -> DataFrame:
+    """``sums`` of each group, where there are many groups and the sums are wide.
 
-
-def spread_by_key(df: DataFrame, key: str) -> tuple[DataFrame, str | None]:
-    """Partition rows by ``(key, salt)`` when ``key`` has many small groups.
-
-    Returns the rows and the salt column, or ``df`` and ``None`` when the key
-    has few groups (then partial aggregation already shrinks the shuffle).
-    A key holding more rows than an average partition is hot: its rows get a
-    salt from a hash of the row, so no task holds a whole hot group. Hot keys
-    number at most the partition count, so their list is broadcast.
+    The narrow rows are shuffled instead of partial sums, except those of keys
+    that hold more rows than an average partition: there are at most as many such
+    keys as partitions, and their sums are taken in all tasks first.
     """
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    stats = counts.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rows").alias("rows")).first()
-    n_keys, n_rows = int(stats["keys"]), int(stats["rows"] or 0)
-    if n_keys == 0 or n_rows >= NARROW_ROWS_PER_KEY * n_keys:
-        return df, None
-    hot = counts.where(F.col("_rows") > F.lit(n_rows / parts)).select(key, F.lit(True).alias("_hot"))
-    salt = "_salt"
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.join(F.broadcast(hot), key, "left").withColumn(
-        salt, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(parts))).otherwise(F.lit(0))
-    ).drop("_hot")
-    return salted.repartition(parts, key, salt), salt
+    parts = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    n_rows = rows.count()
+    hot = F.broadcast(counts.where(F.col("_rows") > F.lit(n_rows / parts)).select(key))
+    own_partition = rows.join(hot, key, "left_anti").repartition(parts, key).groupBy(key).agg(*sums)
+    return own_partition.unionByName(rows.join(hot, key, "left_semi").groupBy(key).agg(*sums))
 
 
 def fit_effect_grid(
@@ -74,59 +62,50 @@ def fit_effect_grid(
     """Fit every effect for every penalty: tables ``(key, effects array, n)``.
 
     ``effects[j]`` is the effect at ``lams[j]``, fitted on residuals of the
-    earlier effects at the same ``lams[j]``.
+    earlier effects at the same ``lams[j]``. The first two keys may have any
+    number of values. All later ones are fitted from one table of residual
+    sums by their combinations, so these should be few.
     """
     if mu is None:
         mu, _ = global_mean(train)
     if mu is None:
         raise ValueError("cannot tune a rating model on an empty training set")
-    L = len(lams)
-    tables: dict[str, DataFrame] = {}
-    for i, key in enumerate(keys):
-        base, salt = train, None
-        if i > 0:
-            base, salt = spread_by_key(train, key)
-        scored = base
-        prev_cols = []
-        for prev in keys[:i]:
-            alias = f"_prev_{effect_column(prev)}"
-            scored = lookup(scored, tables[prev], prev, "effects", alias)
-            prev_cols.append(alias)
-        if i == 0:
-            agg = scored.groupBy(key).agg(
-                F.sum("rating").alias("_s"), F.count(F.lit(1)).alias("n")
-            )
-            effects = F.array(
-                *[
-                    (F.col("_s") - F.col("n") * F.lit(mu)) / (F.col("n") + F.lit(float(l)))
-                    for l in lams
-                ]
-            )
-        else:
-            sums = []
-            for j in range(L):
-                r: Column = F.col("rating") - F.lit(mu)
-                for p in prev_cols:
-                    r = r - F.get(F.col(p), j)
-                sums.append(F.sum(r).alias(f"_s{j}"))
-            if salt is None:
-                agg = scored.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("n"))
-            else:
-                # Rows already sit in (key, salt) partitions: this aggregate
-                # needs no shuffle, and the next one moves one row per
-                # (key, salt) instead of one wide partial row per task.
-                part = scored.groupBy(key, salt).agg(*sums, F.count(F.lit(1)).alias("n"))
-                agg = part.groupBy(key).agg(
-                    *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(L)],
-                    F.sum("n").alias("n"),
-                )
-            effects = F.array(
-                *[F.col(f"_s{j}") / (F.col("n") + F.lit(float(l))) for j, l in enumerate(lams)]
-            )
-        table = agg.select(key, effects.alias("effects"), F.col("n").cast("long").alias("n"))
-        if materialize is not None:
-            table = materialize(table, f"grid_{KIND_OF_KEY.get(key, key)}")
-        tables[key] = table
+    first, *others = keys
+    steps = range(len(lams))
+    n, total = F.count(F.lit(1)).alias("n"), F.col("_total")
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        return table if materialize is None else materialize(table, name)
+
+    def shrunk(sums: DataFrame, key: str) -> DataFrame:
+        """The effects from the residual sums ``_s0, _s1, ...`` of each group."""
+        effects = F.array(*[F.col(f"_s{j}") / (F.col("n") + F.lit(float(lams[j]))) for j in steps])
+        return keep(sums.select(key, effects.alias("effects"), F.col("n").cast("long").alias("n")), f"grid_{KIND_OF_KEY.get(key, key)}")
+
+    totals = train.groupBy(first).agg((F.sum("rating") - n * F.lit(mu)).alias("_total"), n)
+    totals = keep(totals, f"grid_totals_{KIND_OF_KEY.get(first, first)}")
+    tables = {first: shrunk(totals.select(first, "n", *[total.alias(f"_s{j}") for j in steps]), first)}
+    if not others:
+        return float(mu), tables
+
+    # Rows carry the first effect as its sum and count, from which it follows for every penalty.
+    rows = lookup(lookup(train, totals, first, "_total", "_total"), totals, first, "n", "_of")
+    rows = rows.withColumn("_residual", F.col("rating") - F.lit(mu)).select(*others, "_residual", "_total", "_of")
+    left = [F.col("_residual") - total / (F.col("_of") + F.lit(float(lam))) for lam in lams]
+    second, *rest = others
+    sums = [F.sum(left[j]).alias(f"_s{j}") for j in steps]
+    tables[second] = shrunk(_sums_by_key(rows.select(second, "_residual", "_total", "_of"), second, [*sums, n]), second)
+    if not rest:
+        return float(mu), tables
+
+    rows = lookup(rows, tables[second], second, "effects", "_second")
+    sums = [F.sum(left[j] - F.get("_second", F.lit(j))).alias(f"_s{j}") for j in steps]
+    cells = keep(rows.groupBy(*rest).agg(*sums, n), "grid_cells_" + "_".join(rest))
+    for key in rest:
+        tables[key] = shrunk(cells.groupBy(key).agg(*[F.sum(f"_s{j}").alias(f"_s{j}") for j in steps], F.sum("n").alias("n")), key)
+        # What this effect explains is taken off before the next one is fitted.
+        explained = lookup(cells, tables[key], key, "effects", "_own")
+        cells = explained.select(*rest, "n", *[(F.col(f"_s{j}") - F.col("n") * F.get("_own", F.lit(j))).alias(f"_s{j}") for j in steps])
     return float(mu), tables
 
 
@@ -214,20 +193,6 @@ def _complete_depths(curves: DataFrame, depths: Sequence[int], lams: Sequence[fl
     )
 
 
-def sweep(
-    train: DataFrame,
-    test: DataFrame,
-    keys: Sequence[str] = DEFAULT_KEYS,
-    lams: Sequence[float] = DEFAULT_LAMBDAS,
-    mu: float | None = None,
-    materialize: Materialize | None = None,
-) -> DataFrame:
-    """Tuning curve ``lam, rmse`` of the model made of ``keys``."""
-    mu, tables = fit_effect_grid(train, keys, lams, mu, materialize)
-    curves = score_effect_grid(test, mu, tables, keys, lams, [len(keys)])
-    return curves.select("lam", "rmse")
-
-
 def best_lambda(curves: DataFrame, group_cols: Sequence[str] = ("depth",)) -> DataFrame:
     """The lowest non-NULL ``rmse`` of each curve; the smallest ``lam`` wins a tie.
 

@@ -15,7 +15,7 @@ reuses:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,12 @@ from reelstat.operators.effects import (
     global_mean,
 )
 from reelstat.operators.prepare import enrich_ratings, with_year
-from reelstat.operators.split import holdout_split
+from reelstat.operators.split import label_split, mark_holdout
 from reelstat.operators.tuning import DEFAULT_LAMBDAS, fit_effect_grid
 from reelstat.plans.workspace import Workspace
 from reelstat.sources.tables import (
     JOINED_COLUMNS,
+    RATING_COLUMNS,
     load_movies,
     load_ratings,
     table_path,
@@ -78,46 +79,49 @@ class RatingData:
 
     # Splits --------------------------------------------------------------
 
-    def _split_table(self, name: str, source, **kwargs) -> DataFrame:
-        """Write one holdout split, keeping its hashed rows cached meanwhile.
+    def _marked(self, name: str, source: Callable[[], DataFrame], salt: str, percent: int) -> DataFrame:
+        """Ratings with their ``stratum`` and ``is_holdout``, written once.
 
-        The hashed rows feed the bucket counts, the kept side, the holdout
-        side and both key lists, so they are persisted (memory, then local
-        disk) for the one write instead of being recomputed for each branch;
-        Spark recomputes lost blocks from lineage if an executor goes away.
+        The hashed rows are read for the bucket counts and for the marks, so they
+        are persisted (memory, then local disk) for the one write. Spark
+        recomputes lost blocks from lineage if an executor goes away.
         """
         kept: list[DataFrame] = []
 
         def keep(frame: DataFrame, _: str) -> DataFrame:
-            frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-            kept.append(frame)
-            return frame
+            kept.append(frame.persist(StorageLevel.MEMORY_AND_DISK))
+            return kept[-1]
 
         def release() -> None:
             for frame in kept:
                 frame.unpersist()
 
+        return self.ws.table(name, lambda: mark_holdout(source(), salt, percent, materialize=keep), on_written=release)
+
+    def _split_table(self, name: str, marked: DataFrame, **labels: str) -> DataFrame:
+        """Writes a split with titles and genres, which are joined once the rows are dealt."""
         return self.ws.table(
-            name,
-            lambda: holdout_split(source(), materialize=keep, **kwargs),
-            partition_by="split",
-            on_written=release,
+            name, lambda: enrich_ratings(label_split(marked, **labels), self.movies()), partition_by="split"
         ).select(*JOINED_COLUMNS, "split")
 
+    def marked_ratings(self) -> DataFrame:
+        """The rating log with ``stratum`` and ``is_holdout``: a tenth of each stratum is held out."""
+        return self._marked("marked_ratings", self.ratings, VALIDATION_SALT, VALIDATION_PERCENT)
+
     def validation_split(self) -> DataFrame:
         """The 90/10 split; the row counts of both sets are stored with it."""
         split = self._split_table(
-            "validation_split",
-            self.joined,
-            salt=VALIDATION_SALT,
-            percent=VALIDATION_PERCENT,
-            cold="return",
-            keep_label="dev",
-            holdout_label="validation",
+            "validation_split", self.marked_ratings(), cold="return", keep_label="dev", holdout_label="validation"
         )
         self.ws.table("validation_split_counts", lambda: split.groupBy("split").count())
         return split
 
+    def split_sizes(self) -> dict[str, int]:
+        """The stored numbers of rows of the development and the validation set."""
+        self.validation_split()
+        counts = self.ws.table("validation_split_counts", self.validation_split)
+        return {"dev": 0, "validation": 0} | {r["split"]: r["count"] for r in counts.collect()}
+
     def dev(self) -> DataFrame:
         return self.validation_split().where(F.col("split") == "dev").select(*JOINED_COLUMNS)
 
@@ -129,15 +133,10 @@ class RatingData:
         )
 
     def train_test_split(self) -> DataFrame:
-        return self._split_table(
-            "train_test_split",
-            self.dev,
-            salt=TEST_SALT,
-            percent=TEST_PERCENT,
-            cold="drop",
-            keep_label="train",
-            holdout_label="test",
-        )
+        """The 80/20 split of the development set."""
+        dev = lambda: self.dev().select(*RATING_COLUMNS)
+        marked = self._marked("marked_dev", dev, TEST_SALT, TEST_PERCENT)
+        return self._split_table("train_test_split", marked, cold="drop", keep_label="train", holdout_label="test")
 
     def train(self) -> DataFrame:
         return self.train_test_split().where(F.col("split") == "train").select(*JOINED_COLUMNS)

@@ -8,6 +8,7 @@ from reelstat.operators import profile as P
 from reelstat.operators import ranking as R
 from reelstat.operators.effects import DEFAULT_KEYS
 from reelstat.plans.datasets import RatingData
+from reelstat.sources.tables import JOINED_COLUMNS
 
 DEFAULT_SEED = 1
 SAMPLE_SIZE = 100
@@ -21,8 +22,9 @@ def _rd(spark: SparkSession, data_dir: str) -> RatingData:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the development and validation sets."""
-    rd = _rd(spark, data_dir)
-    return P.table_shape(rd.dev(), "dev").unionByName(P.table_shape(rd.validation(), "validation"))
+    sizes = _rd(spark, data_dir).split_sizes()
+    rows = [(name, n, len(JOINED_COLUMNS)) for name, n in sizes.items()]
+    return spark.createDataFrame(rows, "set_name string, n_rows bigint, n_cols int")
 
 
 def distinct_users_movies(spark: SparkSession, data_dir: str) -> DataFrame:

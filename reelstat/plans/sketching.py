@@ -16,17 +16,13 @@ def approx_distinct_users_movies(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_popular_movies(
-    spark: SparkSession, data_dir: str, share: float = 0.01, eps: float = 0.001
-) -> DataFrame:
-    """Movies holding at least ``share`` of all ratings (Misra-Gries summaries).
+def approx_popular_movies(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Movies holding at least ``share`` of all ratings.
 
-    The merged summaries are written once, so the rating log is read once.
+    The counts are written once, so the rating log is read once.
     """
     ws = RatingData(spark, data_dir).ws
-    return heavy_hitters(
-        load_ratings(spark, data_dir), "movie_id", share, eps, materialize=ws.materializer("sketches")
-    )
+    return heavy_hitters(load_ratings(spark, data_dir), "movie_id", share, materialize=ws.materializer("sketches"))
 
 
 def approx_movie_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelstat.operators import split as S
 from reelstat.operators.prepare import add_rating_year as with_rating_year
 from reelstat.operators.prepare import enrich_ratings as enrich
-from reelstat.plans.datasets import VALIDATION_PERCENT, VALIDATION_SALT, RatingData
-from reelstat.sources.tables import JOINED_COLUMNS, RATING_COLUMNS, load_movies, load_ratings
+from reelstat.plans.datasets import RatingData
+from reelstat.sources.tables import RATING_COLUMNS, load_movies, load_ratings
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,41 +32,33 @@ def approx_rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_rating_strata(load_ratings(spark, data_dir))
 
 
-def _marked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    strat = S.rating_strata(load_ratings(spark, data_dir))
-    return S.stratified_split(strat, VALIDATION_SALT, VALIDATION_PERCENT)
-
-
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with ``stratum`` and ``is_holdout`` (10% of each stratum)."""
-    return _marked_ratings(spark, data_dir).select(*RATING_COLUMNS, "stratum", "is_holdout")
+    return RatingData(spark, data_dir).marked_ratings().select(*RATING_COLUMNS, "stratum", "is_holdout")
+
+
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ratings that are kept and those held out, from the written marks."""
+    marked = RatingData(spark, data_dir).marked_ratings()
+    return tuple(marked.where(F.col("is_holdout") == held).select(*RATING_COLUMNS) for held in (False, True))
 
 
 def keep_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout ratings whose user and movie both occur among the kept ratings."""
-    marked = _marked_ratings(spark, data_dir).select(*RATING_COLUMNS, "is_holdout")
-    hold = marked.where(F.col("is_holdout")).select(*RATING_COLUMNS)
-    train = marked.where(~F.col("is_holdout")).select(*RATING_COLUMNS)
+    train, hold = _sides(spark, data_dir)
     return S.keep_known_keys(hold, train)
 
 
 def removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout ratings that the known-keys filter removed."""
-    marked = _marked_ratings(spark, data_dir).select(*RATING_COLUMNS, "is_holdout")
-    hold = marked.where(F.col("is_holdout")).select(*RATING_COLUMNS)
-    train = marked.where(~F.col("is_holdout")).select(*RATING_COLUMNS)
+    train, hold = _sides(spark, data_dir)
     return S.removed_rows(hold, S.keep_known_keys(hold, train))
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept joined ratings with the removed holdout rows appended back."""
-    joined = enrich_ratings(spark, data_dir)
-    strat = S.rating_strata(joined)
-    marked = S.stratified_split(strat, VALIDATION_SALT, VALIDATION_PERCENT)
-    hold = marked.where(F.col("is_holdout")).select(*JOINED_COLUMNS)
-    train = marked.where(~F.col("is_holdout")).select(*JOINED_COLUMNS)
-    removed = S.removed_rows(hold, S.keep_known_keys(hold, train))
-    return S.append_rows(train, removed)
+    """Kept ratings with the removed holdout rows appended back, and their titles and genres."""
+    train, _ = _sides(spark, data_dir)
+    return enrich(S.append_rows(train, removed_rows(spark, data_dir)), load_movies(spark, data_dir))
 
 
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_effects_with_hot_keys(hot, lam):
         assert got == pytest.approx(want[key], abs=1e-9)
 
 
-def test_grid_fit_salts_the_hot_user_and_stays_exact(hot, spark):
+def test_grid_fit_parts_the_hot_user_and_stays_exact(hot, spark):
     rows, df = hot
     lams = (0.0, 2.5)
     spark.conf.set("spark.sql.shuffle.partitions", "8")

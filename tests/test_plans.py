@@ -79,14 +79,21 @@ def test_recommendations_join_on_rank_without_pairs(spark, sf001):
     assert_clean(text)
 
 
-def test_grid_user_sums_aggregate_without_a_wide_shuffle(spark, sf001):
+def test_grid_user_sums_shuffle_narrow_rows(spark):
+    """With 129 ratings a user, only users too large for one task are summed before their shuffle."""
     from reelstat.operators.tuning import fit_effect_grid
 
-    rd = RatingData(spark, sf001)
-    mu, _ = rd.train_mean()
-    _, tables = fit_effect_grid(with_year(rd.train()), ("movie_id", "user_id"), mu=mu)
-    text = plan(tables["user_id"])
-    assert "hashpartitioning(user_id" in text and "_salt" in text
+    rows = spark.range(129 * 300).select(
+        (F.col("id") % 300).alias("user_id"), F.floor(F.col("id") / 300).alias("movie_id"), (F.col("id") % 9 / 2).alias("rating")
+    )
+    _, tables = fit_effect_grid(rows, ("movie_id", "user_id"), mu=2.0)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        tables["user_id"].explain()
+    text = out.getvalue()
+    # From the top down, the first shuffle of the sums by user is that of the rows below them.
+    above, below = text[: text.index("REPARTITION_BY_NUM")], text[text.index("REPARTITION_BY_NUM") :]
+    assert above.count("Exchange") == 1 and "sum(" in above and "LeftAnti" in below
     assert_clean(text)
 
 
@@ -107,3 +114,9 @@ def test_spread_decides_without_running_a_job(spark, sf001):
     finally:
         sc.setJobGroup("", "")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_popular_movies_are_counted_without_python(spark, sf001):
+    from reelstat.operators.sketches import heavy_hitters
+
+    assert_clean(plan(heavy_hitters(load_ratings(spark, sf001), "movie_id")))

@@ -152,19 +152,11 @@ def test_histogram_counts_every_value_once(spark, values, bins):
 
 @SETTINGS
 @given(keys=st.lists(st.integers(1, 30), min_size=1, max_size=400), hot=st.integers(0, 600))
-def test_heavy_hitters_meet_their_guarantee(spark, keys, hot):
+def test_heavy_hitters_are_the_keys_with_many_rows(spark, keys, hot):
     keys = keys + [7] * hot
     df = spark.createDataFrame([(k,) for k in keys], "movie_id bigint").repartition(4)
-    share, eps = 0.05, 0.01
-    got = {r.movie_id: r.n_est for r in heavy_hitters(df, "movie_id", share, eps).collect()}
-    true = Counter(keys)
-    n = len(keys)
-    for k, c in true.items():
-        if c >= share * n:
-            assert k in got
-    for k, est in got.items():
-        assert true[k] >= (share - eps) * n
-        assert true[k] - eps * n <= est <= true[k]
+    got = {r.movie_id: r.n_est for r in heavy_hitters(df, "movie_id", 0.05).collect()}
+    assert got == {k: c for k, c in Counter(keys).items() if c >= 0.05 * len(keys)}
 
 
 @SETTINGS
