@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.plans.workspace import shared_folder
+from reelstat.plans.workspace import checkpointed
+
+__all__ = ["ascii_lower", "checkpointed", "read_table", "text_key"]
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -15,15 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
-
-    Later jobs then read the written rows, also after an executor is lost.
-    """
-    shared_folder(df.sparkSession)  # a local session without a folder gets one
-    return df.checkpoint()
-
-
 def text_key(text: Column) -> Column:
     """A 64-bit key of a text; with the document id it tells apart rows that repeat an id."""
     return F.xxhash64(text)
