@@ -32,7 +32,14 @@ TEMPLATES = (
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-4.0", "Licensed under a Creative Commons Attribution 4.0 license"),
+    ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0."),
+    ("mpl-2.0", "Mozilla Public License, v. 2.0"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
 )
 
 
@@ -69,8 +76,8 @@ def licence_spans(docs: DataFrame, shift: int = 3, coverage: float = 0.8) -> Dat
     Diagonals of one template at most ``shift`` apart are merged. A span counts
     if its matches cover at least ``coverage`` of the template's words;
     ``covered`` is that share. The document's words in the span must then name
-    the same licence: none of ``QUALIFIERS`` that the template lacks, and all of
-    its version numbers. Rows that repeat a document add no spans.
+    the same licence: the same ``QUALIFIERS`` as the template, and all of its
+    version numbers. Rows that repeat a document add no spans.
     """
     spark = docs.sparkSession
     templates = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(TEMPLATES)], "template int, label string, statement string")
@@ -100,8 +107,8 @@ def licence_spans(docs: DataFrame, shift: int = 3, coverage: float = 0.8) -> Dat
     spans = spans.join(F.broadcast(statements), F.col("template") == F.col("of"))
     inside = F.flatten(F.transform("near", lambda n: F.slice(n["near"], 1, F.col("last_word") - n["place"] + 1)))
     other = F.arrays_overlap(F.array_except(inside, "words"), F.array(*map(F.lit, QUALIFIERS)))
-    numbers = F.filter("words", lambda w: w.rlike("^[0-9]+$"))
-    same = ~other & (F.size(F.array_except(numbers, inside)) == 0)
+    needed = F.filter("words", lambda w: w.rlike("^[0-9]+$") | w.isin(*QUALIFIERS))
+    same = ~other & (F.size(F.array_except(needed, inside)) == 0)
     return spans.where(same).select("doc_id", "text_key", "label", "first_word", "last_word", "covered")
 
 

@@ -160,7 +160,14 @@ def test_added_words_and_other_versions_make_another_licence(spark):
     other = ["-NonCommercial 4.0", "-ShareAlike 4.0", "-NoDerivatives 4.0", "-NonCommercial-NoDerivatives 4.0", "-NonCommercial-ShareAlike 4.0", " 3.0"]
     texts = [cc.format(x) for x in other] + ["This work is licensed under the GNU General Public License, version 2.", cc.format(" 4.0"), cc.format(" (BY) 4.0")]
     spans = licenses.licence_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert sorted((r["doc_id"], r["label"]) for r in spans.collect()) == [(7, "cc-by-4.0"), (8, "cc-by-4.0")]
+    assert {(r["doc_id"], r["label"]) for r in spans.collect()} == {(0, "cc-by-nc-4.0"), (1, "cc-by-sa-4.0"), (7, "cc-by-4.0"), (8, "cc-by-4.0")}
+
+
+def test_common_notices_have_labels(spark):
+    gnu = "you can redistribute it under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    texts = ["Licensed under a Creative Commons Attribution 4.0 license", "subject to the terms of the Mozilla Public License, v. 2.0.", gnu.format("Lesser"), gnu.format("Affero"), "Mozilla Public License, v. 1.1"]
+    found = {r["doc_id"]: r["labels"] for r in licenses.label_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {0: "cc-by-4.0", 1: "mpl-2.0", 2: "gpl,lgpl", 3: "agpl,gpl", 4: ""}
 
 
 def test_encoding_equals_the_tokenizers_library(docs):
