@@ -2,9 +2,8 @@
 
 The feed folder is read as a file stream with a fixed schema, a bounded
 number of files per micro-batch, and ``trigger(availableNow=True)``: each run
-consumes what has arrived and stops, and its checkpoint (offsets, commits and
-aggregation state in the shared folder) lets the next run resume exactly
-where this one stopped.
+consumes what has arrived and stops, and its checkpoint (offsets and commits in
+the shared folder) lets the next run resume exactly where this one stopped.
 
 Exactly-once output without deleting anything:
 
@@ -15,14 +14,14 @@ Exactly-once output without deleting anything:
   finds committed and skips. Readers reduce the batch tables by key.
 
 Late lines are never dropped: no watermark is set, so a line counts in its
-own day however late it arrives (the state holds one entry per key).
+own day however late it arrives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import rating_day
@@ -170,65 +169,36 @@ def stream_latest_ratings(
     return store.read()
 
 
-def _latest_state(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the aggregate row (with its ``batch_id``) of the latest batch that updated it."""
-    return (
-        updates.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("s"))
-        .select(*keys, *[F.col(f"s.{v}").alias(v) for v in values], F.col("s.batch_id").alias("batch_id"))
-    )
-
-
-def _folded_state(ws: Workspace, prefix: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    """The current state table, written once per last batch.
+def _batch_sums(ws: Workspace, prefix: str, rows: DataFrame, keys: list[str], sums: dict[str, Column]) -> DataFrame | None:
+    """``keys``, ``n`` and ``sums`` over all rows that have streamed in; None before the first batch.
 
-    Taking the latest batch per key is a maximum, so the newest earlier state
-    table folded with the batches after it equals a fold of every batch: each
-    run reads only what arrived since the last state table.
+    Each batch adds its own sums as a small table, so a run costs as much as
+    what arrived, and executors keep no state. Late rows add to their old
+    groups when the batches are summed up.
     """
-    batches = ws.numbered(f"{prefix}/batch")
-    if not batches:
-        return None
-    last = max(batches)
-    earlier = {n: p for n, p in ws.numbered(f"{prefix}/state").items() if n < last}
+    counted = {"n": F.lit(1), **sums}
 
-    def build() -> DataFrame:
-        if not earlier:
-            return _latest_state(_batch_tables(ws, prefix), keys, values)
-        prev = max(earlier)
-        cols = [*keys, *values, "batch_id"]
-        state = ws.spark.read.parquet(earlier[prev]).select(*cols)
-        newer = _batch_tables(ws, prefix, after=prev).select(*cols)
-        return _latest_state(state.unionByName(newer), keys, values)
+    def shape(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(*[F.sum(column).alias(name) for name, column in counted.items()])
 
-    return ws.table(f"{prefix}/state-{last:012d}", build)
+    _run(
+        rows.writeStream.foreachBatch(_foreach_batch_tables(ws, prefix, shape))
+        .option("checkpointLocation", f"{ws.root}/{prefix}/_checkpoint")
+    )
+    batches = _batch_tables(ws, prefix)
+    if batches is None:
+        return None
+    return batches.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counted])
 
 
 def stream_ratings_per_movie_day(
     spark: SparkSession, data_dir: str, feed_path: str | None = None
 ) -> DataFrame:
-    """Running per-movie daily counts and mean ratings of the streamed feed.
-
-    A streaming aggregation keeps ``(movie_id, day) -> (n, sum)`` in the state
-    store; each micro-batch emits its updated groups (update mode), which are
-    written as a batch table. The current value of a group is its row from
-    the latest batch.
-    """
+    """Running per-movie daily counts and mean ratings of the streamed feed."""
     feed_path = feed_path or table_path(data_dir, "rating_lines")
     ws = _workspace(spark, feed_path)
-    prefix = "stream/movie_day"
-    rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path)))
-    counts = (
-        rows.withColumn("day", rating_day("ts"))
-        .groupBy("movie_id", "day")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
-    )
-    _run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_foreach_batch_tables(ws, prefix, lambda b: b))
-        .option("checkpointLocation", f"{ws.root}/{prefix}/_checkpoint")
-    )
-    state = _folded_state(ws, prefix, ["movie_id", "day"], ["n", "rating_sum"])
+    rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path))).withColumn("day", rating_day("ts"))
+    state = _batch_sums(ws, "stream/movie_day", rows, ["movie_id", "day"], {"rating_sum": F.col("rating")})
     if state is None:
         return spark.createDataFrame([], "movie_id bigint, day date, n bigint, mean_rating double")
     return state.select(
@@ -242,9 +212,8 @@ def stream_feed_rmse_daily(
 ) -> DataFrame:
     """Error of the stored final model on the streamed feed, per UTC day of rating.
 
-    The feed stream is joined with the model's static effect tables (missing
-    effects count as 0, as for serving) and a streaming aggregation keeps
-    ``day -> (n, sum of squared errors)``.
+    The feed stream is joined with the model's static effect tables; missing
+    effects count as 0, as for serving.
     """
     feed_path = feed_path or table_path(data_dir, "rating_lines")
     ws = _workspace(spark, feed_path, data_dir, ["ratings", "movies"])
@@ -252,20 +221,8 @@ def stream_feed_rmse_daily(
     model = RatingData(spark, data_dir).final_model(lam)
     rows = valid_rating_rows(parse_rating_lines(feed_stream(spark, feed_path)))
     scored = predict(model, with_year(enrich_ratings(rows, load_movies(spark, data_dir))), unseen="zero")
-    errors = (
-        scored.withColumn("day", rating_day("ts"))
-        .groupBy("day")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.pow(F.col("rating") - F.col("prediction"), F.lit(2.0))).alias("sse"),
-        )
-    )
-    _run(
-        errors.writeStream.outputMode("update")
-        .foreachBatch(_foreach_batch_tables(ws, prefix, lambda b: b))
-        .option("checkpointLocation", f"{ws.root}/{prefix}/_checkpoint")
-    )
-    state = _folded_state(ws, prefix, ["day"], ["n", "sse"])
+    error = F.col("rating") - F.col("prediction")
+    state = _batch_sums(ws, prefix, scored.withColumn("day", rating_day("ts")), ["day"], {"sse": error * error})
     if state is None:
         return spark.createDataFrame([], "day date, n bigint, rmse double")
     return state.select(

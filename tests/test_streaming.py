@@ -105,6 +105,31 @@ def test_stream_movie_day_counts_equal_batch(spark, sf0001, scratch, feed_folder
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_batch_written_but_not_committed_counts_once(spark, sf0001, scratch, feed_folder, monkeypatch):
+    """The run stops after a batch's table is written and before the stream notes it; the next run replays it."""
+    folder, lines = feed_folder
+    S.stream_ratings_per_movie_day(spark, sf0001, _feed(scratch, folder, [0]))
+    landing = _feed(scratch, folder, [1, 2])
+    write_tables = S._foreach_batch_tables
+
+    def stopping(*args):
+        write = write_tables(*args)
+
+        def write_and_stop(batch, batch_id):
+            write(batch, batch_id)
+            raise RuntimeError("stopped for the test")
+
+        return write_and_stop
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "_foreach_batch_tables", stopping)
+        with pytest.raises(Exception, match="stopped for the test"):
+            S.stream_ratings_per_movie_day(spark, sf0001, landing)
+    got = S.stream_ratings_per_movie_day(spark, sf0001, landing)
+    want = ratings_per_movie_day(ingest_rating_lines(lines))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
 def test_stream_daily_error_equals_batch(spark, sf0001, scratch, feed_folder):
     from reelstat.plans.ingest import score_rating_feed
 
