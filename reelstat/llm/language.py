@@ -21,6 +21,10 @@ UNKNOWN = "und"
 FOLDS = 3
 #: Losing a text in a known language is as bad as keeping this many in other languages.
 KNOWN_WEIGHT = 100
+#: Scores from 0 to 1 are counted in this many steps, however many texts there are.
+SCORE_STEPS = 10_000
+#: So many texts' n-grams are held at a time before their counts are added up.
+TEXTS_AT_ONCE = 200
 
 
 @cache
@@ -83,31 +87,29 @@ def learning_rows(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % FOLDS != 1
 
 
-def learn_profiles(docs: DataFrame, size: int = 400, sample: int = 2000) -> Profiles:
-    """Profiles of the languages in ``lang``, from about ``sample`` documents of each at most.
+def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of several n-gram counts and the sums of their counts."""
+    codes, inverse = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+    return codes, np.bincount(inverse, np.concatenate([n for _, n in found])).astype(np.int64)
 
-    The sample is drawn by a hash of ``doc_id`` from the rows that
-    ``learning_rows`` allows and whose ``text`` and ``lang`` aren't null.
-    """
+
+def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
+    """Profiles of the languages in ``lang``, from all rows that ``learning_rows`` allows and whose ``text`` and ``lang`` aren't null."""
     rows = docs.where(learning_rows(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        return Profiles({}, size)
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, list] = {}
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                totals.setdefault(lang, []).append(frequent_ngrams(text))
-            for lang, found in totals.items():
-                codes, inverse = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
-                totals[lang] = [(codes, np.bincount(inverse, np.concatenate([n for _, n in found])).astype(np.int64))]
-        for lang, [(codes, counts)] in totals.items():
+            for lang, text in zip(*batch.columns, strict=True):
+                found = totals.setdefault(lang.as_py(), [])
+                found.append(frequent_ngrams(text.as_py()))
+                if len(found) > TEXTS_AT_ONCE:
+                    found[:] = [_added_up(found)]
+        for lang, found in totals.items():
+            codes, counts = _added_up(found)
             yield pa.record_batch([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "code", "n"])
 
-    grams = drawn.select("lang", "text").mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    grams = rows.select("lang", "text").mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
     ranked: dict[str, list[int]] = {}
     for r in grams.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).orderBy("lang", "rank").collect():
@@ -120,35 +122,37 @@ def language(text: Column, profiles: Profiles) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        found = [profiles.closest(t) for t in texts.to_pylist()]
+        found = [profiles.closest(t.as_py()) for t in texts]
         langs, scores = zip(*found, strict=True) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return identify(text)
 
 
-def lowest_known_score(docs: DataFrame, profiles: Profiles, sample: int = 4000) -> float:
+def lowest_known_score(docs: DataFrame, profiles: Profiles) -> float:
     """The limit between scores of texts in a known language and of texts in others.
 
-    About ``sample`` documents at most that profiles weren't learned from show
-    both: how alike each is to its own language, and how alike to the nearest
-    other one, as a text in a language without a profile would be. Minus
-    infinity if no other language is known.
+    All documents that profiles weren't learned from show both: how alike each
+    is to its own language, and how alike to the nearest other one, as a text in
+    a language without a profile would be. Minus infinity if no other language
+    is known.
     """
     rows = docs.where(~learning_rows(F.col("doc_id")) & F.col("lang").isin(profiles.languages) & F.col("text").isNotNull())
-    share = min(1.0, sample / max(1, rows.count()))
 
     @F.arrow_udf("own double, other double")
     def compare(texts: pa.Array, langs: pa.Array) -> pa.Array:
         found = []
-        for text, lang in zip(texts.to_pylist(), langs.to_pylist(), strict=True):
-            scores = dict(zip(profiles.languages, profiles.likeness(text).tolist(), strict=False))
-            found.append((scores.pop(lang, None), max(scores.values(), default=None)))
+        for text, lang in zip(texts, langs, strict=True):
+            scores = dict(zip(profiles.languages, profiles.likeness(text.as_py()).tolist(), strict=False))
+            found.append((scores.pop(lang.as_py(), None), max(scores.values(), default=None)))
         return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in zip(*found, strict=True)] if found else [pa.array([], pa.float64())] * 2, ["own", "other"])
 
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    scores = drawn.select(compare("text", "lang").alias("x")).where("x.own is not null and x.other is not null").select("x.*").collect()
-    return lowest_good_score([r["own"] for r in scores], [r["other"] for r in scores], KNOWN_WEIGHT)
+    scores = rows.select(compare("text", "lang").alias("x")).where("x.own is not null and x.other is not null").select("x.*")
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.floor(F.col(kind) * SCORE_STEPS).alias("step")) for kind in ("own", "other")])
+    counts: dict[str, dict[float, int]] = {"own": {}, "other": {}}
+    for r in scores.select(F.explode(kinds).alias("x")).groupBy("x.kind", "x.step").count().collect():
+        counts[r["kind"]][(r["step"] + 0.5) / SCORE_STEPS] = r["count"]
+    return lowest_good_score(counts["own"], counts["other"], KNOWN_WEIGHT)
 
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:

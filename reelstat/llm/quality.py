@@ -9,6 +9,8 @@ show which scores are too low.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,21 +103,22 @@ def log_ratios(docs: DataFrame, labels: DataFrame, trusted: int = 20_000) -> lis
     return _ratios(*gram_counts(docs, labels, trusted))
 
 
-def lowest_good_score(good: list[float], junk: list[float], weight: float = 1.0) -> float:
+def lowest_good_score(good: Mapping[float, int] | Iterable[float], junk: Mapping[float, int] | Iterable[float], weight: float = 1.0) -> float:
     """The limit between the scores of good documents and those of junk that puts the fewest on the wrong side.
 
-    It lies halfway between the scores beside it; of equal limits the lowest
+    Both are given as scores, or as the number of documents by score. The limit
+    lies halfway between the scores beside it; of equal limits the lowest
     counts. A good document counts as ``weight`` junk ones, for samples of different
     shares. Without examples of both kinds nothing is known to be junk
     by its score, and the limit is minus infinity.
     """
-    if not good or not junk:
+    n_good, n_junk = Counter(good), Counter(junk)
+    if not n_good or not n_junk:
         return -math.inf
-    scores = np.unique(good + junk)
+    scores = np.array(sorted({*n_good, *n_junk}))
     limits = np.concatenate([[-math.inf], (scores[1:] + scores[:-1]) / 2])
-    lost = np.searchsorted(np.sort(good), limits)
-    passed = len(junk) - np.searchsorted(np.sort(junk), limits)
-    return float(limits[np.argmin(lost * weight + passed)])
+    lost, stopped = (np.cumsum([0, *[n[s] for s in scores[:-1].tolist()]]) for n in (n_good, n_junk))
+    return float(limits[np.argmin(lost * weight - stopped)])
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, examples: int = 4000) -> tuple[list[float], float]:

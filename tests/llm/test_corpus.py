@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -95,6 +96,34 @@ def test_texts_in_languages_without_a_profile_go(spark):
     assert sorted(r["doc_id"] for r in language.drop_unknown_languages(table).collect()) == list(range(len(rows)))
 
 
+def test_profiles_and_limit_come_from_all_documents(spark):
+    """Against plain counts over more documents than fit one round of adding up."""
+    rng = np.random.default_rng(3)
+    letters = {"en": list("abcdefgh "), "de": list("efghijkl ")}
+    rows = [(i, "".join(rng.choice(letters[lang], 12)), lang) for i, lang in enumerate(["en", "de"] * 7000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    profiles = language.learn_profiles(table, size=60)
+    learned = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 3 != 1]
+    ranked = {}
+    for lang in letters:
+        counts = Counter()
+        for _, text, _ in (r for r in learned if r[2] == lang):
+            codes, n = language.frequent_ngrams(text)
+            counts.update(dict(zip(codes.tolist(), n.tolist())))
+        ranked[lang] = sorted(counts, key=lambda c: (-counts[c], c))[:60]
+    plain = language.Profiles(ranked, 60)
+    assert profiles.codes.tolist() == plain.codes.tolist() and profiles.ranks.tolist() == plain.ranks.tolist()
+
+    held = [(plain.likeness(text), plain.languages.index(lang)) for i, text, lang in rows if zlib.crc32(str(i).encode()) % 3 == 1]
+    own, other = (np.array([x[at if mine else 1 - at] for x, at in held if len(x)]) for mine in (True, False))
+
+    def cost(limit):
+        return language.KNOWN_WEIGHT * (own < limit).sum() + (other >= limit).sum()
+
+    steps = np.arange(language.SCORE_STEPS + 1) / language.SCORE_STEPS
+    assert cost(language.lowest_known_score(table, profiles)) == min(map(cost, steps))
+
+
 def test_quality_counts_match_plain_counts(docs, labels):
     judged = quality.judge(docs.select(F.struct("*").alias("doc")), quality.log_ratios(docs, labels))
     for r in judged.collect():
