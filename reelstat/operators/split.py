@@ -183,18 +183,17 @@ def stratified_split(
     ``tie_cols`` ascending with NULLs first. Exact repeats are interchangeable.
     The quota is computed in integers. The bucket width follows ``n_rows``
     (counted when not given) unless ``bucket_digits`` fixes it; it changes
-    the work, never the result. ``materialize`` may keep the hashed rows,
-    which both the bucket counts and the marking read.
+    the work, never the result. ``materialize`` may keep the rows with their
+    buckets, which both the bucket counts and the marking read.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie in 0..100")
     if bucket_digits is None:
         bucket_digits = bucket_digits_for(df.count() if n_rows is None else n_rows)
-    h = "_split_hash"
+    # The hash is wider than a rating, so it isn't kept: only rows of the cut buckets need it again.
+    h = split_hash(salt, *id_cols)
     b = "_split_bucket"
-    keyed = df.withColumn(h, split_hash(salt, *id_cols)).withColumn(
-        b, hex_prefix_bucket(F.col(h), bucket_digits)
-    )
+    keyed = df.withColumn(b, hex_prefix_bucket(h, bucket_digits))
     if materialize is not None:
         keyed = materialize(keyed, "keyed")
 
@@ -223,7 +222,7 @@ def stratified_split(
     cut_col = _case(F.col(strata_col), cut_of, -1)
     need_col = _case(F.col(strata_col), need_of, 0)
 
-    order: list[Column] = [F.col(h)] + [F.col(c).asc() for c in id_cols]
+    order: list[Column] = [h] + [F.col(c).asc() for c in id_cols]
     order += [F.col(c).asc_nulls_first() for c in tie_cols]
 
     settled = keyed.where(F.col(b) != cut_col).withColumn(
@@ -237,7 +236,7 @@ def stratified_split(
         .withColumn("is_holdout", F.col("_rn") <= need_col)
         .drop("_rn")
     )
-    return settled.unionByName(straddle).drop(h, b)
+    return settled.unionByName(straddle).drop(b)
 
 
 def keep_known_keys(

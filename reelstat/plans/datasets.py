@@ -6,7 +6,9 @@ reuses:
 
 * the joined ratings (ratings with title and genres; computed, not stored);
 * ``validation_split``: 90/10, cold validation rows returned to development,
-  written partitioned by ``split`` (a ``dev`` and a ``validation`` table);
+  written partitioned by ``split`` (a ``dev`` and a ``validation`` table).
+  Genres are stored with each rating; titles are wide and looked up by the
+  jobs that read them;
 * ``train_test_split``: development split 80/20, cold test rows dropped,
   written partitioned by ``split`` (a ``train`` and a ``test`` table);
 * the fitted models: the final model on development, models on training at
@@ -79,10 +81,18 @@ class RatingData:
 
     # Splits --------------------------------------------------------------
 
-    def _marked(self, name: str, source: Callable[[], DataFrame], salt: str, percent: int) -> DataFrame:
-        """Ratings with their ``stratum`` and ``is_holdout``, written once.
-
-        The hashed rows are read for the bucket counts and for the marks, so they
+    def _from_marked(
+        self,
+        name: str,
+        source: Callable[[], DataFrame],
+        salt: str,
+        percent: int,
+        label: Callable[[DataFrame], DataFrame] = lambda marked: marked,
+        partition_by: str | None = None,
+    ) -> DataFrame:
+        """``label`` of ratings with their ``stratum`` and ``is_holdout``, written once.
+
+        The rows with their buckets are read for the bucket counts and for the marks, so they
         are persisted (memory, then local disk) for the one write. Spark
         recomputes lost blocks from lineage if an executor goes away.
         """
@@ -96,23 +106,32 @@ class RatingData:
             for frame in kept:
                 frame.unpersist()
 
-        return self.ws.table(name, lambda: mark_holdout(source(), salt, percent, materialize=keep), on_written=release)
+        def build() -> DataFrame:
+            return label(mark_holdout(source(), salt, percent, materialize=keep))
+
+        return self.ws.table(name, build, partition_by, on_written=release)
 
-    def _split_table(self, name: str, marked: DataFrame, **labels: str) -> DataFrame:
-        """Writes a split with titles and genres, which are joined once the rows are dealt."""
-        return self.ws.table(
-            name, lambda: enrich_ratings(label_split(marked, **labels), self.movies()), partition_by="split"
-        ).select(*JOINED_COLUMNS, "split")
+    def _with_titles(self, split: DataFrame) -> DataFrame:
+        """A stored split with the titles of its movies.
+
+        Grouping by ``movie_id`` tells Spark that ids are unique, so it leaves
+        the join out of every plan that doesn't read ``title``.
+        """
+        titles = self.movies().groupBy("movie_id").agg(F.max("title").alias("title"))
+        return split.join(titles, "movie_id", "left").select(*JOINED_COLUMNS, "split")
 
     def marked_ratings(self) -> DataFrame:
         """The rating log with ``stratum`` and ``is_holdout``: a tenth of each stratum is held out."""
-        return self._marked("marked_ratings", self.ratings, VALIDATION_SALT, VALIDATION_PERCENT)
+        return self._from_marked("marked_ratings", self.ratings, VALIDATION_SALT, VALIDATION_PERCENT)
 
     def validation_split(self) -> DataFrame:
         """The 90/10 split; the row counts of both sets are stored with it."""
-        split = self._split_table(
-            "validation_split", self.marked_ratings(), cold="return", keep_label="dev", holdout_label="validation"
-        )
+
+        def build() -> DataFrame:
+            labelled = label_split(self.marked_ratings(), cold="return", keep_label="dev", holdout_label="validation")
+            return enrich_ratings(labelled, self.movies()).drop("title")
+
+        split = self._with_titles(self.ws.table("validation_split", build, partition_by="split"))
         self.ws.table("validation_split_counts", lambda: split.groupBy("split").count())
         return split
 
@@ -134,9 +153,12 @@ class RatingData:
 
     def train_test_split(self) -> DataFrame:
         """The 80/20 split of the development set."""
-        dev = lambda: self.dev().select(*RATING_COLUMNS)
-        marked = self._marked("marked_dev", dev, TEST_SALT, TEST_PERCENT)
-        return self._split_table("train_test_split", marked, cold="drop", keep_label="train", holdout_label="test")
+
+        def label(marked: DataFrame) -> DataFrame:
+            return label_split(marked, cold="drop", keep_label="train", holdout_label="test")
+
+        dev = lambda: self.dev().drop("title")
+        return self._with_titles(self._from_marked("train_test_split", dev, TEST_SALT, TEST_PERCENT, label, "split"))
 
     def train(self) -> DataFrame:
         return self.train_test_split().where(F.col("split") == "train").select(*JOINED_COLUMNS)

@@ -8,6 +8,7 @@ from reelstat.operators import profile as P
 from reelstat.operators import ranking as R
 from reelstat.operators.effects import DEFAULT_KEYS
 from reelstat.plans.datasets import RatingData
+from reelstat.operators.prepare import enrich_ratings
 from reelstat.sources.tables import JOINED_COLUMNS
 
 DEFAULT_SEED = 1
@@ -59,7 +60,8 @@ def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct movie id and title pairs of the development set."""
-    return P.movie_titles(_rd(spark, data_dir).dev())
+    rd = _rd(spark, data_dir)
+    return P.movie_titles(enrich_ratings(rd.dev().select("movie_id").distinct(), rd.movies()))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:

@@ -120,3 +120,12 @@ def test_popular_movies_are_counted_without_python(spark, sf001):
     from reelstat.operators.sketches import heavy_hitters
 
     assert_clean(plan(heavy_hitters(load_ratings(spark, sf001), "movie_id")))
+
+
+def test_splits_store_no_titles_and_jobs_without_titles_leave_out_the_catalogue(spark, sf001):
+    rd = RatingData(spark, sf001)
+    rd.train_test_split()
+    for name in ("validation_split", "train_test_split"):
+        assert "title" not in spark.read.parquet(rd.ws.committed_path(name)).columns
+    assert "Join" not in plan(rd.dev().groupBy("genres").count())
+    assert "Join" in plan(rd.dev().select("title"))
