@@ -129,3 +129,29 @@ def test_splits_store_no_titles_and_jobs_without_titles_leave_out_the_catalogue(
         assert "title" not in spark.read.parquet(rd.ws.committed_path(name)).columns
     assert "Join" not in plan(rd.dev().groupBy("genres").count())
     assert "Join" in plan(rd.dev().select("title"))
+
+
+def test_tuning_scores_all_penalties_with_one_expression(spark, sf001):
+    """Terms written out for each penalty make methods too large for the JVM to compile."""
+    from reelstat.operators.effects import DEFAULT_KEYS
+    from reelstat.operators.folds import squared_errors
+    from reelstat.operators.tuning import DEFAULT_LAMBDAS, score_effect_grid
+
+    rd = RatingData(spark, sf001)
+    mu, tables = rd.train_grid()
+    tables = {key: rd.ws.table(f"test_tuning_code/{key}", lambda table=table: table) for key, table in tables.items()}
+    test = with_year(rd.test())
+    assert plan(score_effect_grid(test, mu, tables, DEFAULT_KEYS, DEFAULT_LAMBDAS, [0, 1, 2, 3, 4])).count("partial_sum(") == 2
+    assert plan(squared_errors(test, mu, tables, DEFAULT_LAMBDAS)).count("partial_sum(") == 1
+
+
+def test_sums_by_user_shuffle_once_unless_a_user_is_very_active(spark):
+    from reelstat.operators.tuning import _sums_by_key
+
+    rows = spark.range(10_000).select((F.col("id") % 1000).alias("user_id"), F.lit(1.0).alias("rating"))
+    sums = _sums_by_key(rows, rows, "user_id", [F.sum("rating").alias("total")])
+    assert plan(sums).count(") Exchange") == plan(sums).count("REPARTITION_BY_NUM") == 1
+    assert {tuple(r) for r in sums.collect()} == {(i, 10.0) for i in range(1000)}
+    hot = rows.unionByName(spark.range(90_000).select(F.lit(5).cast("long").alias("user_id"), F.lit(1.0).alias("rating")))
+    found = _sums_by_key(hot, hot, "user_id", [F.sum("rating").alias("total")]).collect()
+    assert {tuple(r) for r in found} == {(i, 10.0 + 90_000 * (i == 5)) for i in range(1000)}
