@@ -155,3 +155,18 @@ def test_sums_by_user_shuffle_once_unless_a_user_is_very_active(spark):
     hot = rows.unionByName(spark.range(90_000).select(F.lit(5).cast("long").alias("user_id"), F.lit(1.0).alias("rating")))
     found = _sums_by_key(hot, hot, "user_id", [F.sum("rating").alias("total")]).collect()
     assert {tuple(r) for r in found} == {(i, 10.0 + 90_000 * (i == 5)) for i in range(1000)}
+
+
+def test_gathered_ratings_are_shuffled_once_for_all_uses_of_user_effects(spark, sf001):
+    from reelstat.operators.tuning import gather, fit_later_effects, with_later_effects
+
+    rows = with_year(RatingData(spark, sf001).train())
+    rows = rows.select("user_id", "genres", "year", "rating", F.struct(F.lit(0.5).alias("total"), F.lit(2).alias("n")).alias("_first"))
+    rows, gathered = gather(rows, "user_id")
+    assert gathered and rows.count()
+    tables = fit_later_effects(rows, ["user_id"], [0.0, 5.0], 3.0)
+    # The one exchange is that of the persisted rows, which both sides of the join read.
+    text = plan(with_later_effects(rows, tables, ["user_id"]))
+    assert text.count("InMemoryTableScan") >= 2
+    assert "ENSURE_REQUIREMENTS" not in text
+    rows.unpersist()
