@@ -210,13 +210,16 @@ class RatingData:
         return self._model(f"final_model_lam{lam:g}", self.dev(), self.dev_mean(), lam, DEFAULT_KEYS)
 
     def train_grid(
-        self, keys: Sequence[str] = DEFAULT_KEYS, lams: Sequence[float] = DEFAULT_LAMBDAS
+        self,
+        keys: Sequence[str] = DEFAULT_KEYS,
+        lams: Sequence[float] = DEFAULT_LAMBDAS,
+        persisted: list[DataFrame] | None = None,
     ) -> tuple[float, dict[str, DataFrame]]:
-        """Whole-grid effect tables on training (``effects`` arrays per key)."""
+        """Whole-grid effect tables on training (``effects`` arrays per key); for ``persisted`` see ``fit_effect_grid``."""
         mu, _ = self.train_mean()
         if mu is None:
             raise ValueError("train_grid: no rows to fit on")
         tag = "grid_" + "_".join(f"{l:g}" for l in lams) if tuple(lams) != DEFAULT_LAMBDAS else "grid"
         source = with_year(self.train()) if "year" in keys else self.train()
-        return fit_effect_grid(source, keys, lams, mu=mu, materialize=self.ws.materializer(tag))
+        return fit_effect_grid(source, keys, lams, mu=mu, materialize=self.ws.materializer(tag), persisted=persisted)
 

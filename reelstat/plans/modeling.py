@@ -178,13 +178,18 @@ def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     penalties and the results table read them.
     """
     rd = data(spark, data_dir)
+    persisted: list[DataFrame] = []
+
+    def release() -> None:
+        for rows in persisted:
+            rows.unpersist()
 
     def build() -> DataFrame:
-        mu, tables = rd.train_grid(DEFAULT_KEYS)
+        mu, tables = rd.train_grid(DEFAULT_KEYS, persisted=persisted)
         test = with_year(rd.test())
         return score_effect_grid(test, mu, tables, DEFAULT_KEYS, DEFAULT_LAMBDAS, [0, 1, 2, 3, 4])
 
-    return rd.ws.table("results/tuning_curves", build)
+    return rd.ws.table("results/tuning_curves", build, on_written=release)
 
 
 def _sweep(spark: SparkSession, data_dir: str, depth: int) -> DataFrame:
