@@ -152,6 +152,14 @@ def test_ratios_compare_counts_of_word_ngrams(spark):
     assert sorted(x for x in found if x) == pytest.approx(sorted(expected))
 
 
+def test_every_trusted_document_counts(spark):
+    """One word in 25,000 trusted documents, another in as many without a label."""
+    n = 25_000
+    docs = spark.range(2 * n).select(F.col("id").alias("doc_id"), F.when(F.col("id") < n, "good").otherwise("other").alias("text"))
+    found = quality.log_ratios(docs, spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")))
+    assert sorted({*found}) == pytest.approx([np.log(quality.PRIOR / (n / 2 + quality.PRIOR)), 0, np.log((n + quality.PRIOR) / (n / 2 + quality.PRIOR))])
+
+
 def test_repeated_windows_overlap(spark):
     text = " ".join("a b c d e f g h i".split() * 3 + ["end"])
     table = spark.createDataFrame([(1, text)], "doc_id long, text string").select(F.struct("*").alias("doc"))
