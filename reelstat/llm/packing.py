@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.llm.bpe import byte_letters
 from reelstat.llm.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -28,6 +29,16 @@ SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long,
 MARKS = ".,;:!?"
 
 
+class KnownIds(dict[str, bytes]):
+    """Token ids that are kept, and in ``passing`` those for which there was no room."""
+
+    def __init__(self) -> None:
+        self.passing: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        return self.passing[key]
+
+
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that never joins words across a space.
 
@@ -43,33 +54,62 @@ class WordTokenizer:
         self.tokenizer, self.size = Tokenizer.from_file(path), size
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _look_up(self, known: dict[str, bytes], keys: set[str], find: Callable[[list[str]], Iterable[bytes]]) -> dict[str, bytes]:
-        """The ids of at least ``keys``; ``find`` gives those that aren't known, which are kept while there is room."""
+        vocab, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: Which tokens end a word, if the vocabulary marks that and has such a token for each byte.
+        self.ends = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
+        if suffix and all(letter + suffix in vocab for letter in byte_letters()):
+            self.ends[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        self.pieces = KnownIds()
+        self.others = KnownIds()
+        self.words = KnownIds()
+
+    def _look_up(self, known: KnownIds, keys: set[str], find: Callable[[list[str]], Iterable[bytes]]) -> KnownIds:
+        """``known`` with the ids of ``keys``; ``find`` gives those that it lacks, which stay while there is room."""
         fresh = list(keys.difference(known))
-        found = dict(zip(fresh, find(fresh), strict=True))
-        if len(known) + len(found) <= self.size:
-            known.update(found)
-            return known
-        return found | {k: known[k] for k in keys if k in known}
+        known.passing = dict(zip(fresh, find(fresh), strict=True))
+        if len(known) + len(fresh) <= self.size:
+            known.update(known.passing)
+            known.passing = {}
+        return known
 
     def _tokenize(self, pieces: list[str]) -> Iterator[bytes]:
         for start in range(0, len(pieces), 10_000):
             for e in self.tokenizer.encode_batch_fast(pieces[start : start + 10_000], add_special_tokens=False):
                 yield np.array(e.ids, dtype=TOKEN).tobytes()
 
+    def _tokenize_letters(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of pieces of letters only, many in one text, which is cut behind the tokens that end a word."""
+        for start in range(0, len(pieces), 1000):
+            part = pieces[start : start + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype=TOKEN)
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * TOKEN.itemsize).tolist()
+            if len(cuts) == len(part):
+                data = ids.tobytes()
+                yield from (data[a:b] for a, b in zip([0, *cuts], cuts))
+            else:  # the tokenizer takes some piece for several words
+                yield from self._tokenize(part)
+
     def _tokenize_words(self, words: list[str]) -> Iterator[bytes]:
-        cut = [(core, w[len(core) :]) if (core := w.rstrip(MARKS)).isalpha() and core.lower().isalpha() else (w, "") for w in words]
-        ids = self._look_up(self.pieces, set().union(*cut), self._tokenize)
-        return (ids[core] + ids[marks] for core, marks in cut)
+        cores, marks = [], []
+        for w in words:
+            core = w.rstrip(MARKS)
+            if core.isalpha() and (core.isascii() or core.lower().isalpha()):
+                cores.append(core)
+                marks.append(w[len(core) :])
+            else:
+                cores.append(None)
+                marks.append(w)
+        letters = self._look_up(self.pieces, {*cores} - {None}, self._tokenize_letters)
+        rest = self._look_up(self.others, {*marks}, self._tokenize)
+        return (rest[m] if c is None else letters[c] + rest[m] for c, m in zip(cores, marks))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; none for null."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         ids = self._look_up(self.words, set().union(*words), self._tokenize_words)
-        return [b"".join(map(ids.__getitem__, w)) for w in words]
+        found = [b"".join(map(ids.__getitem__, w)) for w in words]
+        self.words.passing = self.pieces.passing = self.others.passing = {}
+        return found
 
 
 @cache

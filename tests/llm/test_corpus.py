@@ -304,3 +304,24 @@ def test_words_are_tokenised_as_the_tokenizers_library_does(docs):
     texts = [r["text"] for r in docs.collect()] + ["Don't stop!! ΑΣ. x\r\n\ty z <|endoftext|>a 日本 ..., 12.5%", "İstanbul ﬁn\x85e  "]
     found = packing.WordTokenizer(path).encode(texts)
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("size", [0, 50, 400_000])
+def test_new_words_are_tokenised_many_at_a_time(size):
+    """Whatever room there is to keep ids, and also where one piece of letters gives several words."""
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, words = tokenizers.Tokenizer.from_file(path), packing.WordTokenizer(path, size)
+    given = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Counted()
+    letters = "abcdefghiü"
+    texts = [" ".join(a + b + c + d + mark for b in letters for c in letters for d in letters) for a in letters for mark in ("", ".", "?!")]
+    for part in (texts[:20], texts[10:], ["a1b Ünï's x́y", None, ""]):
+        assert [np.frombuffer(f, "<u4").tolist() for f in words.encode(part)] == [whole.encode(t or "", add_special_tokens=False).ids for t in part]
+    assert len(given) < 100
