@@ -325,3 +325,14 @@ def test_new_words_are_tokenised_many_at_a_time(size):
     for part in (texts[:20], texts[10:], ["a1b Ünï's x́y", None, ""]):
         assert [np.frombuffer(f, "<u4").tolist() for f in words.encode(part)] == [whole.encode(t or "", add_special_tokens=False).ids for t in part]
     assert len(given) < 100
+
+
+def test_no_text_is_moved_to_its_label(spark, monkeypatch):
+    """Only buckets and scores meet the labels, and the limit still parts good texts from junk made up here."""
+    moved, with_labels = [], quality._with_labels
+    monkeypatch.setattr(quality, "_with_labels", lambda rows, known: moved.append(dict(rows.dtypes)) or with_labels(rows, known))
+    rows = [(i, " ".join(f"{'good' if i % 2 else 'junk'}{i * k % 31}" for k in range(1, 30)), i % 2) for i in range(1, 31)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    kept = quality.drop_low_quality(table.drop("quality"), table.select("doc_id", "quality"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _, good in rows if good]
+    assert [{*m.values()} for m in moved] == [{"bigint", "array<smallint>"}, {"bigint", "boolean", "double"}]
